@@ -49,6 +49,14 @@ def _as_number(df: DataFrame, name: str):
     return numeric_or_null(name)
 
 
+def _as_factor(df: DataFrame, name: str):
+    # Text is read as a plain number; a typed column is used as it is, so a
+    # NaN factor gives a NaN product, as multiplying the stored values does.
+    if isinstance(_type_name(df, name), T.StringType):
+        return to_number(name)
+    return F.col(name).cast("double")
+
+
 def _as_whole(df: DataFrame, name: str):
     dtype = _type_name(df, name)
     if isinstance(dtype, T.StringType):
@@ -118,7 +126,7 @@ def derive_line_revenue(df: DataFrame) -> DataFrame:
     if "quantity" not in df.columns or "unit_price" not in df.columns:
         return df
     return df.withColumn(
-        "line_revenue", multiply(_as_number(df, "quantity"), _as_number(df, "unit_price"))
+        "line_revenue", multiply(_as_factor(df, "quantity"), _as_factor(df, "unit_price"))
     )
 
 

@@ -64,9 +64,8 @@ CURATED_SCHEMA = T.StructType(
 CURATED_COLUMNS = [f.name for f in CURATED_SCHEMA.fields]
 
 # Warehouse table declaration: country is bounded text.
-WAREHOUSE_COLUMNS_DDL = (
-    "country VARCHAR(128), invoice_date DATE, total_revenue DOUBLE, "
-    "order_count BIGINT, line_count BIGINT"
+WAREHOUSE_SCHEMA = T.StructType(
+    [T.StructField("country", T.VarcharType(128))] + CURATED_SCHEMA.fields[1:]
 )
 
 WEB_EVENT_SCHEMA = T.StructType(

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the incremental daily aggregate and event landing."""
