@@ -1,6 +1,12 @@
 """Scalar and aggregate column expressions used across the operators."""
 
-from tillroll.functions.aggregates import count_where, exact_sum, safe_sum
+from tillroll.functions.aggregates import (
+    count_where,
+    exact_sum,
+    exact_sum_parts,
+    merge_exact_sums,
+    safe_sum,
+)
 from tillroll.functions.arithmetic import multiply, percent_change, safe_ratio
 from tillroll.functions.formatting import (
     decimal_text,
@@ -32,6 +38,8 @@ __all__ = [
     "day_text",
     "decimal_text",
     "exact_sum",
+    "exact_sum_parts",
+    "merge_exact_sums",
     "integer_text",
     "minute_text",
     "multiply",

@@ -14,6 +14,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _exact_parts(c: Column | str, scale: int) -> tuple[Column, Column]:
+    x = _col(c).cast("double")
+    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    decimal_part = F.sum(F.when(finite, x).try_cast(f"decimal(38,{scale})"))
+    special_part = F.sum(F.when(~finite, x))
+    return decimal_part, special_part
+
+
 def exact_sum(c: Column | str, scale: int = MONEY_SCALE) -> Column:
     """Order-independent sum of a double column, returned as double.
 
@@ -22,13 +30,28 @@ def exact_sum(c: Column | str, scale: int = MONEY_SCALE) -> Column:
     infinities keep IEEE semantics: any NaN, or both infinities, give NaN;
     one infinity gives that infinity. NULLs are skipped; all NULL gives NULL.
     """
-    x = _col(c).cast("double")
-    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    decimal_part = F.sum(F.when(finite, x).try_cast(f"decimal(38,{scale})"))
-    special_part = F.sum(F.when(~finite, x))
+    decimal_part, special_part = _exact_parts(c, scale)
     return F.coalesce(special_part, decimal_part.cast("double"))
 
 
+def exact_sum_parts(
+    c: Column | str, exact_name: str, special_name: str, scale: int = MONEY_SCALE
+) -> list[Column]:
+    """The two partial sums of :func:`exact_sum`, to be stored and merged later.
+
+    The decimal part sums the finite values, the special part the NaN and
+    infinite ones; :func:`merge_exact_sums` combines partials of any split
+    into exactly the :func:`exact_sum` of all the values.
+    """
+    decimal_part, special_part = _exact_parts(c, scale)
+    return [decimal_part.alias(exact_name), special_part.alias(special_name)]
+
+
+def merge_exact_sums(exact: Column | str, special: Column | str) -> Column:
+    """Aggregate partials made by :func:`exact_sum_parts` into the total, as double."""
+    return F.coalesce(F.sum(_col(special)), F.sum(_col(exact)).cast("double"))
+
+
 def safe_sum(c: Column | str, scale: int = MONEY_SCALE) -> Column:
     """:func:`exact_sum`, but 0 when there is no non-NULL value."""
     return F.coalesce(exact_sum(c, scale), F.lit(0.0))

@@ -123,8 +123,11 @@ def land_by_date(df: DataFrame, location: str, date_col: str = "invoice_date") -
             "day": F.lpad(F.dayofmonth(d).cast("string"), 2, "0"),
         }
     )
+    # Rebalance on the partition columns so each day is written by few tasks
+    # (few files per folder); adaptive execution splits a day too big for one.
     (
-        out.write.mode("append")
+        out.hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(location)

@@ -5,11 +5,14 @@ add lines to days already reported. Exact distinct invoice counts cannot be
 updated by adding per-file counts (an invoice may span files), so each
 micro-batch is handled in ``foreachBatch`` in three idempotent steps:
 
-1. the batch's clean lines are written to a clean-lines store partitioned by
+1. the batch's clean lines are reduced to one partial row per
+   ``(invoice_date, country, invoice_no)`` (its line count and exact revenue
+   parts) and written to a partial store partitioned by
    ``(invoice_date, batch_id)``, overwriting only those partitions;
-2. the dates the batch touches are re-aggregated from the store (a semi
-   join on the partition column, so only those days' folders are read);
-3. those dates' partitions of the output, partitioned by ``invoice_date``,
+2. the days the batch touches are re-aggregated from the store, reading
+   only those days' folders: revenue parts merge exactly, line counts add
+   up, and invoices are counted distinct across batches;
+3. those days' partitions of the output, partitioned by ``invoice_date``,
    are overwritten.
 
 Replaying a batch after a failure rewrites the same partitions with the same
@@ -20,38 +23,83 @@ together: batch ids restart at 0 with a new checkpoint.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.aggregate import aggregate_daily_country
+from tillroll.functions import exact_sum_parts, merge_exact_sums
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.normalize import prepare_lines
-from tillroll.schemas import CURATED_COLUMNS, LANDED_SCHEMA
+from tillroll.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LANDED_SCHEMA
 
-STORE_COLUMNS = ["country", "invoice_date", "invoice_no", "line_revenue"]
+STORE_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("invoice_no", T.StringType()),
+        T.StructField("lines", T.LongType()),
+        T.StructField("revenue_exact", T.DecimalType(38, 8)),
+        T.StructField("revenue_special", T.DoubleType()),
+        T.StructField("invoice_date", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, *partitions: str) -> None:
+    # Rebalance on the partition columns so each partition gets few files;
+    # adaptive execution splits a partition too big for one task.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partitions)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
     )
 
 
+def invoice_partials(lines: DataFrame) -> DataFrame:
+    """Clean lines reduced to one row per day, country and invoice."""
+    clean = clean_lines(prepare_lines(lines))
+    return clean.groupBy("invoice_date", "country", "invoice_no").agg(
+        F.count(F.lit(1)).alias("lines"),
+        *exact_sum_parts("line_revenue", "revenue_exact", "revenue_special"),
+    )
+
+
+def aggregate_partials(partials: DataFrame) -> DataFrame:
+    """Partials of any number of batches merged into the daily aggregate."""
+    return (
+        partials.groupBy("country", "invoice_date")
+        .agg(
+            merge_exact_sums("revenue_exact", "revenue_special").alias("total_revenue"),
+            F.count_distinct("invoice_no").alias("order_count"),
+            F.sum("lines").cast("bigint").alias("line_count"),
+        )
+        .select(*CURATED_COLUMNS)
+    )
+
+
+def _read_days(spark: SparkSession, store: str, days: list) -> DataFrame:
+    paths = [f"{store.rstrip('/')}/invoice_date={d.isoformat()}" for d in days]
+    return spark.read.option("basePath", store).schema(STORE_SCHEMA).parquet(*paths)
+
+
 def process_batch(batch: DataFrame, batch_id: int, store: str, output: str) -> None:
     """Fold one batch of landed lines into the store and the daily output."""
     spark = batch.sparkSession
-    clean = clean_lines(prepare_lines(batch)).select(*STORE_COLUMNS)
-    staged = clean.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _dynamic_overwrite(staged, store, "invoice_date", "batch_id")
-    # The touched days are at most one row per calendar day of the batch.
-    touched = spark.read.parquet(store).where(F.col("batch_id") == batch_id)
-    touched_days = touched.select("invoice_date").distinct()
-    lines = spark.read.parquet(store).join(F.broadcast(touched_days), "invoice_date", "left_semi")
-    daily = aggregate_daily_country(lines)
+    partials = invoice_partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # At most one value per calendar day in the batch's data.
+        days = [r.invoice_date for r in partials.select("invoice_date").distinct().collect()]
+        if not days:
+            return
+        _dynamic_overwrite(partials.select(*STORE_SCHEMA.names), store, "invoice_date", "batch_id")
+    finally:
+        partials.unpersist()
+    daily = aggregate_partials(_read_days(spark, store, days))
     _dynamic_overwrite(daily, output, "invoice_date")
 
 
@@ -84,4 +132,4 @@ def start(
 
 def read_output(spark: SparkSession, output: str) -> DataFrame:
     """The current daily aggregate in its declared column order."""
-    return spark.read.parquet(output).select(*CURATED_COLUMNS)
+    return spark.read.schema(CURATED_SCHEMA).parquet(output).select(*CURATED_COLUMNS)

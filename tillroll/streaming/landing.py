@@ -52,7 +52,8 @@ def process_batch(batch: DataFrame, batch_id: int, zone: str) -> None:
         days = fresh.select(*PARTITIONS).distinct()
         stored = read_landed(spark, zone).join(F.broadcast(days), PARTITIONS, "left_semi")
         fresh = fresh.join(stored.select("event_id", *PARTITIONS), ["event_id", *PARTITIONS], "left_anti")
-    fresh.select(*LANDED_EVENT_SCHEMA.names).write.mode("append").partitionBy(*PARTITIONS).parquet(zone)
+    out = fresh.select(*LANDED_EVENT_SCHEMA.names).hint("rebalance", *PARTITIONS)
+    out.write.mode("append").partitionBy(*PARTITIONS).parquet(zone)
 
 
 def start(
