@@ -8,12 +8,15 @@ micro-batch is handled in ``foreachBatch`` in three idempotent steps:
 1. the batch's clean lines are reduced to one partial row per
    ``(invoice_date, country, invoice_no)`` (its line count and exact revenue
    parts) and written to a partial store partitioned by
-   ``(invoice_date, batch_id)``, overwriting only those partitions;
+   ``(invoice_month, batch_id)``, overwriting only those partitions; a month
+   folder per batch keeps the file count low even when late lines touch
+   many days;
 2. the days the batch touches are re-aggregated from the store, reading
-   only those days' folders: revenue parts merge exactly, line counts add
-   up, and invoices are counted distinct across batches;
+   only the folders of their months and then only those days' rows:
+   revenue parts merge exactly, line counts add up, and invoices are
+   counted distinct across batches;
 3. those days' partitions of the output, partitioned by ``invoice_date``,
-   are overwritten.
+   are overwritten (dynamic partition overwrite).
 
 Replaying a batch after a failure rewrites the same partitions with the same
 rows, and the file source's checkpoint records which files were taken, so a
@@ -24,7 +27,7 @@ together: batch ids restart at 0 with a new checkpoint.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -42,10 +45,13 @@ STORE_SCHEMA = T.StructType(
         T.StructField("revenue_exact", T.DecimalType(38, 8)),
         T.StructField("revenue_special", T.DoubleType()),
         T.StructField("invoice_date", T.DateType()),
+        T.StructField("invoice_month", T.StringType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
 
+STORE_PARTITIONS = ["invoice_month", "batch_id"]
+
 
 def _dynamic_overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     # Rebalance on the partition columns so each partition gets few files;
@@ -59,6 +65,21 @@ def _dynamic_overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     )
 
 
+def _overwrite_days(daily: DataFrame, output: str, day_count: int) -> None:
+    # The output has at most one row per country and day, so hashing the days
+    # over a fixed number of tasks cannot skew, and the days are written in
+    # parallel even when the batch is small.
+    spark = daily.sparkSession
+    tasks = max(1, min(day_count, spark.sparkContext.defaultParallelism))
+    (
+        daily.repartition(tasks, "invoice_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("invoice_date")
+        .parquet(output)
+    )
+
+
 def invoice_partials(lines: DataFrame) -> DataFrame:
     """Clean lines reduced to one row per day, country and invoice."""
     clean = clean_lines(prepare_lines(lines))
@@ -81,26 +102,34 @@ def aggregate_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def _month(day: Column) -> Column:
+    return F.date_format(day, "yyyy-MM")
+
+
 def _read_days(spark: SparkSession, store: str, days: list) -> DataFrame:
-    paths = [f"{store.rstrip('/')}/invoice_date={d.isoformat()}" for d in days]
-    return spark.read.option("basePath", store).schema(STORE_SCHEMA).parquet(*paths)
+    months = sorted({d.strftime("%Y-%m") for d in days})
+    paths = [f"{store.rstrip('/')}/invoice_month={m}" for m in months]
+    rows = spark.read.option("basePath", store).schema(STORE_SCHEMA).parquet(*paths)
+    return rows.where(F.col("invoice_date").isin(days))
 
 
 def process_batch(batch: DataFrame, batch_id: int, store: str, output: str) -> None:
     """Fold one batch of landed lines into the store and the daily output."""
     spark = batch.sparkSession
-    partials = invoice_partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    partials = invoice_partials(batch).withColumns(
+        {"invoice_month": _month(F.col("invoice_date")), "batch_id": F.lit(batch_id).cast("bigint")}
+    )
     partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # At most one value per calendar day in the batch's data.
         days = [r.invoice_date for r in partials.select("invoice_date").distinct().collect()]
         if not days:
             return
-        _dynamic_overwrite(partials.select(*STORE_SCHEMA.names), store, "invoice_date", "batch_id")
+        _dynamic_overwrite(partials.select(*STORE_SCHEMA.names), store, *STORE_PARTITIONS)
     finally:
         partials.unpersist()
     daily = aggregate_partials(_read_days(spark, store, days))
-    _dynamic_overwrite(daily, output, "invoice_date")
+    _overwrite_days(daily, output, len(days))
 
 
 def start(
