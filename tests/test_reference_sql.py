@@ -10,7 +10,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
-from tillroll.plans import clicks, lines, reports
+from tillroll.plans import clicks, jobs, lines, reports
 
 CASES = {
     "daily_country": (lines.daily_country, lines.DAILY_COUNTRY_SQL),
@@ -62,6 +62,13 @@ CASES = {
     "weekday_revenue": (clicks.weekday_revenue, clicks.WEEKDAY_REVENUE_SQL),
     "share_of_peak": (clicks.share_of_peak, clicks.SHARE_OF_PEAK_SQL),
     "percent_change": (clicks.percent_change, clicks.PERCENT_CHANGE_SQL),
+    "to_date": (lines.to_date, lines.TO_DATE_SQL),
+    "daily_country_job": (jobs.daily_country_batch, lines.DAILY_COUNTRY_SQL),
+    "normalize_extract_job": (jobs.normalize_extract, jobs.NORMALIZE_EXTRACT_JOB_SQL),
+    "retail_batch_run": (jobs.retail_batch, jobs.RETAIL_BATCH_RUN_SQL),
+    "parquet_single_file_sink": (jobs.parquet_single_file_sink, jobs.CURATED_ROWS_SQL),
+    "zone_publish": (jobs.zone_publish, jobs.ZONE_ROWS_SQL),
+    "date_partitioned_landing": (jobs.date_partitioned_landing, jobs.LANDED_RANGE_SQL),
 }
 
 ORDERED = {"daily_revenue_trend", "top_countries", "filtered_daily_trend", "filtered_top_countries",

@@ -18,6 +18,7 @@ from tillroll.catalog import read_table, work_dir
 from tillroll.operators import filters, warehouse, zones
 from tillroll.operators.aggregate import daily_country
 from tillroll.operators.normalize import normalize_lines, prepare_lines
+from tillroll.plans import lines
 from tillroll.schemas import NORMALIZED_COLUMNS, NORMALIZED_SCHEMA
 from tillroll.sources import files
 
@@ -147,3 +148,14 @@ SELECT *, CAST(year(invoice_date) AS INTEGER) AS year,
 FROM invoice_lines
 WHERE invoice_date BETWEEN DATE '{LANDING_RANGE[0]}' AND DATE '{LANDING_RANGE[1]}'
 """
+
+NORMALIZE_EXTRACT_JOB_SQL = lines.NORMALIZE_LINES_SQL
+
+RETAIL_BATCH_RUN_SQL = f"""
+SELECT country, invoice_date, SUM(line_revenue) AS total_revenue,
+       COUNT(DISTINCT invoice_no) AS order_count, COUNT(*) AS line_count
+FROM ({lines.NORMALIZE_LINES_SQL})
+WHERE invoice_no IS NOT NULL AND invoice_date IS NOT NULL AND country IS NOT NULL
+  AND NOT starts_with(invoice_no, 'C') AND quantity > 0
+GROUP BY country, invoice_date
+"""

@@ -229,3 +229,15 @@ FROM invoice_lines
 STARTS_WITH_SQL = "SELECT invoice_no, starts_with(invoice_no, 'C') AS cancelled FROM invoice_lines"
 
 MULTIPLY_SQL = "SELECT quantity, unit_price, quantity * unit_price AS product FROM invoice_lines"
+
+TO_DATE_SQL = """
+SELECT 'country_day_totals' AS source, CAST(invoice_date AS VARCHAR) AS value,
+       CASE WHEN regexp_matches(trim(invoice_date),
+                 '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]{1,9})?)?)?$')
+            THEN try_cast(substr(trim(invoice_date), 1, 10) AS DATE) END AS date
+FROM country_day_totals
+UNION ALL
+SELECT 'invoice_lines' AS source, CAST(invoice_datetime AS VARCHAR) AS value,
+       CAST(invoice_datetime AS DATE) AS date
+FROM invoice_lines
+"""
