@@ -40,6 +40,10 @@ WEEK_DAYS = 7
 VIEW = "view"
 PURCHASE = "purchase"
 
+# The columns the metrics read; pruning to them before de-duplication keeps
+# wide text columns (page, props) out of the scan and the shuffle.
+METRIC_COLUMNS = ["event_id", "user_id", "event_ts", "event_type", "value", "received_at"]
+
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Each ``event_id`` once, as first received; redelivered copies are dropped.
@@ -119,7 +123,7 @@ def window_events(
     """Distinct events from ``gap`` before ``as_of - hours_back`` up to ``as_of``."""
     start = as_of - dt.timedelta(hours=hours_back) - dt.timedelta(minutes=gap_minutes)
     return distinct_events(
-        events.where(
+        events.select(*METRIC_COLUMNS).where(
             (F.col("event_ts") >= _ts_literal(start)) & (F.col("event_ts") <= _ts_literal(as_of))
         )
     )
@@ -241,7 +245,7 @@ def kpis_vs_prior_window(events: DataFrame, as_of: dt.datetime | None = None) ->
 def daily_purchase_revenue(events: DataFrame) -> DataFrame:
     """Purchase revenue per calendar day of ``event_ts`` (days with purchases only)."""
     return (
-        distinct_events(events)
+        distinct_events(events.select(*METRIC_COLUMNS))
         .where(_is_type(PURCHASE))
         .groupBy(F.to_date("event_ts").alias("day"))
         .agg(safe_sum("value").alias("revenue"))

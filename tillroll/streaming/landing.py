@@ -5,13 +5,15 @@ each micro-batch the first receipt of every ``event_id`` is kept, and
 events already stored are removed with an anti join against the stored
 events of the same days only: a redelivery carries the same ``event_ts``,
 so it can only collide within its own day's partition, and the join reads
-just those folders' ``event_id`` column. The batch is then appended under
+just those day folders (listed by path, not by scanning the zone) and only
+their ``event_id`` column. The batch is then appended under
 ``year=/month=/day=`` of ``event_ts``, so a late event goes to the day it
 happened. A replayed batch finds its events already stored and adds none.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,11 +34,19 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumns({"year": F.year(ts), "month": F.month(ts), "day": F.dayofmonth(ts)})
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _day_path(zone: str, year: int, month: int, day: int) -> str:
+    return f"{zone.rstrip('/')}/year={year}/month={month}/day={day}"
+
+
+def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        if hpath.getFileSystem(conf).exists(hpath):
+            out.append(path)
+    return out
 
 
 def read_landed(spark: SparkSession, zone: str) -> DataFrame:
@@ -45,15 +55,28 @@ def read_landed(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, batch_id: int, zone: str) -> None:
-    """Append the batch's new events to the zone."""
+    """Append the batch's new events to the zone.
+
+    Only the folders of the days the batch holds are read back, so the cost
+    of the check does not grow with the zone's history.
+    """
     spark = batch.sparkSession
-    fresh = _with_day(distinct_events(batch))
-    if _path_exists(spark, zone):
-        days = fresh.select(*PARTITIONS).distinct()
-        stored = read_landed(spark, zone).join(F.broadcast(days), PARTITIONS, "left_semi")
-        fresh = fresh.join(stored.select("event_id", *PARTITIONS), ["event_id", *PARTITIONS], "left_anti")
-    out = fresh.select(*LANDED_EVENT_SCHEMA.names).hint("rebalance", *PARTITIONS)
-    out.write.mode("append").partitionBy(*PARTITIONS).parquet(zone)
+    fresh = _with_day(distinct_events(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # At most one row per calendar day of the batch's events.
+        days = fresh.select(*PARTITIONS).distinct().collect()
+        stored_at = _existing(spark, [_day_path(zone, *d) for d in days])
+        new = fresh
+        if stored_at:
+            stored = spark.read.option("basePath", zone).schema(LANDED_EVENT_SCHEMA).parquet(
+                *stored_at
+            )
+            keys = ["event_id", *PARTITIONS]
+            new = fresh.join(stored.select(*keys), keys, "left_anti")
+        out = new.select(*LANDED_EVENT_SCHEMA.names).hint("rebalance", *PARTITIONS)
+        out.write.mode("append").partitionBy(*PARTITIONS).parquet(zone)
+    finally:
+        fresh.unpersist()
 
 
 def start(
