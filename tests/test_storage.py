@@ -55,6 +55,7 @@ def test_overwrite_replaces_and_refuses_own_input(spark, scratch_dir):
 def test_single_file_sink_writes_one_named_file(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "single")
     df = spark.range(100).repartition(5)
+    files.write_single_parquet_file(spark.range(7), folder)
     path = files.write_single_parquet_file(df, folder)
     data = [n for n in os.listdir(folder) if not n.startswith((".", "_"))]
     assert data == [files.SINGLE_FILE_NAME]

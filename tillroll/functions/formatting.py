@@ -34,7 +34,10 @@ def whole_currency_text(c: Column | str, symbol: str = "$") -> Column:
 
 
 def signed_percent_text(c: Column | str) -> Column:
-    """``+50.0%`` for values at or above zero, ``-50.0%`` below it."""
+    """``+50.0%`` for values at or above zero, ``-50.0%`` below it.
+
+    One decimal, a half rounded away from zero (``-56.25`` gives ``-56.3%``).
+    """
     x = _col(c).cast("double")
     return F.concat(
         F.when(x >= 0, F.lit("+")).otherwise(F.lit("")), F.format_string("%.1f", x), F.lit("%")

@@ -104,7 +104,7 @@ WITH m AS (
   SELECT *, CASE WHEN prior <= 0 THEN 0.0 ELSE (current - prior) / prior * 100 END AS pct_change FROM m
 )
 SELECT metric, current, prior, pct_change, pct_change < 0 AS down,
-       (CASE WHEN pct_change >= 0 THEN '+' ELSE '' END) || printf('%.1f', pct_change) || '%' AS delta_text
+       (CASE WHEN pct_change >= 0 THEN '+' ELSE '' END) || printf('%.1f', round(pct_change, 1)) || '%' AS delta_text
 FROM p
 """
 

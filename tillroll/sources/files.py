@@ -160,24 +160,21 @@ def write_single_parquet_file(
 ) -> str:
     """Write a small result as exactly one Parquet file ``folder/file_name``.
 
-    The rows are shuffled into one partition (upstream work stays parallel),
-    written to a staging folder this call creates, and the single data file
-    is renamed into place. Meant for aggregates that fit one task.
+    The rows are shuffled into one partition (upstream work stays parallel)
+    and written with Spark's overwrite mode, which replaces the folder's
+    earlier content; the one data file just written is then renamed to the
+    fixed name. Meant for aggregates that fit one task.
     """
-    staging = f"{folder.rstrip('/')}/_staging_{file_name}"
-    df.repartition(1).write.mode("overwrite").parquet(staging)
-    fs, staging_path, jvm = _hadoop_fs(df.sparkSession, staging)
+    df.repartition(1).write.mode("overwrite").parquet(folder)
+    fs, folder_path, jvm = _hadoop_fs(df.sparkSession, folder)
     parts = [
         s.getPath()
-        for s in fs.listStatus(staging_path)
+        for s in fs.listStatus(folder_path)
         if s.getPath().getName().endswith(".parquet")
     ]
     if len(parts) != 1:
-        raise RuntimeError(f"expected one data file in {staging}, found {len(parts)}")
+        raise RuntimeError(f"expected one data file in {folder}, found {len(parts)}")
     target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
-    if fs.exists(target):
-        fs.delete(target, False)
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not move {parts[0]} to {target}")
-    fs.delete(staging_path, True)
     return target.toString()
