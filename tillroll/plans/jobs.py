@@ -57,19 +57,23 @@ def daily_country_job(lines: DataFrame, out: str) -> int:
 
 
 def retail_batch_run(
-    extract: DataFrame, root: str, table: str = warehouse.DEFAULT_TABLE
+    extract: DataFrame,
+    root: str,
+    table: str = warehouse.DEFAULT_TABLE,
+    table_location: str | None = None,
 ) -> DataFrame:
     """End to end: raw extract to raw zone CSV, curated Parquet and the warehouse table.
 
     Reruns replace every output, so the table holds the same rows after
-    any number of runs.
+    any number of runs. ``table_location`` keeps the table's files at a
+    location of the caller's choosing instead of the catalog's warehouse.
     """
     spark = extract.sparkSession
     raw_at = f"{zones.zone_path(root, 'raw')}/invoice_lines"
     curated_at = f"{zones.zone_path(root, 'curated')}/daily_country"
     normalize_extract_job(extract, raw_at)
     daily_country_job(read_normalized_csv(spark, raw_at), curated_at)
-    return warehouse.recreate_load(spark, curated_at, table)
+    return warehouse.recreate_load(spark, curated_at, table, table_location)
 
 
 def normalize_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -85,7 +89,13 @@ def daily_country_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retail_batch(spark: SparkSession, root: str) -> DataFrame:
-    return retail_batch_run(read_table(spark, root, "source_lines"), work_dir(spark, "retail-run"))
+    """The end-to-end run under a fresh storage root that also holds the table's files."""
+    run_root = work_dir(spark, "retail-run")
+    return retail_batch_run(
+        read_table(spark, root, "source_lines"),
+        run_root,
+        table_location=f"{run_root}/warehouse/agg_retail_daily_country",
+    )
 
 
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
