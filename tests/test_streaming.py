@@ -79,6 +79,39 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
     assert _rows(incremental.read_output(spark, out)) == before
 
 
+def test_compaction_keeps_totals_and_bounds_live_folders(spark, scratch_dir):
+    at, store, out = (os.path.join(scratch_dir, p) for p in ("land", "store", "out"))
+    # Made-up batches: invoice 100 gains a line on D1 in every batch, so its
+    # lines span batches and compactions; NaN revenue arrives in one batch.
+    batches = [FILE_1, FILE_2] + [
+        [
+            _line("100", 1.0, 1.0, "UK", D1, 1.0, f"g{i}"),
+            _line(f"2{i}", 1.0, 0.1, "FR", D2, 0.1, f"g{i}"),
+            _line(f"3{i}", 1.0, 1.0, "UK", dt.date(2024, 4, 1), float("nan") if i == 3 else 0.3, f"g{i}"),
+        ]
+        for i in range(6)
+    ]
+    landed = []
+    for bid, rows in enumerate(batches):
+        landed += rows
+        batch = spark.createDataFrame(rows, LANDED_SCHEMA)
+        incremental.process_batch(batch, bid, store, out, compact_after=2)
+        if bid == 4:
+            # A replay of a batch that compacted changes nothing.
+            incremental.process_batch(batch, bid, store, out, compact_after=2)
+        want = _rows(daily_country(spark.createDataFrame(landed, LANDED_SCHEMA)))
+        got = _rows(incremental.read_output(spark, out))
+        assert len(got) == len(want)
+        for g, w in zip(got, want):
+            assert g[:2] == w[:2] and g[3:] == w[3:]
+            assert (g[2] != g[2] and w[2] != w[2]) or abs(g[2] - w[2]) < 1e-9
+    folders = incremental._live_folders(spark, store, ["2024-03", "2024-04"])
+    for compacted, live in folders.values():
+        assert compacted >= 0 and len(live) <= 2
+    uk = [r for r in got if r[0] == "UK" and r[1] == D1][0]
+    assert uk[3] == 2 and uk[4] == 5 + 6
+
+
 def _event(eid, user, minutes, kind, received_minutes):
     return (eid, user, T + dt.timedelta(minutes=minutes), kind, "/p", None, None, "{}",
             T + dt.timedelta(minutes=received_minutes))

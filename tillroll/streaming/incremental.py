@@ -8,20 +8,29 @@ micro-batch is handled in ``foreachBatch`` in three idempotent steps:
 1. the batch's clean lines are reduced to one partial row per
    ``(invoice_date, country, invoice_no)`` (its line count and exact revenue
    parts) and written to a partial store partitioned by
-   ``(invoice_month, batch_id)``, overwriting only those partitions; a month
-   folder per batch keeps the file count low even when late lines touch
-   many days;
-2. the days the batch touches are re-aggregated from the store, reading
-   only the folders of their months and then only those days' rows:
+   ``(invoice_month, batch_id, kind)``, overwriting only those partitions; a
+   month folder per batch keeps the file count low even when late lines
+   touch many days;
+2. a touched month holding more than ``compact_after`` live batch folders is
+   compacted: its live partials are merged into one row per invoice and day
+   and written as the month's ``kind=compact`` folder of this batch, which
+   supersedes that month's folders of this and earlier batches, so the
+   folders read per month stay bounded however long the stream runs;
+3. the days the batch touches are re-aggregated from the store, reading
+   only the live folders of their months and then only those days' rows:
    revenue parts merge exactly, line counts add up, and invoices are
    counted distinct across batches;
-3. those days' partitions of the output, partitioned by ``invoice_date``,
+4. those days' partitions of the output, partitioned by ``invoice_date``,
    are overwritten (dynamic partition overwrite).
 
 Replaying a batch after a failure rewrites the same partitions with the same
-rows, and the file source's checkpoint records which files were taken, so a
-restart continues where it stopped. The checkpoint and the store belong
-together: batch ids restart at 0 with a new checkpoint.
+rows (a compaction already made by the batch stays in force, and one that
+did not finish is made again), and the file source's checkpoint records
+which files were taken, so a restart continues where it stopped. The
+checkpoint and the store belong together: batch ids restart at 0 with a new
+checkpoint. Superseded folders are never read again; the store's retention
+(for example a storage lifecycle rule on folders older than the checkpoint's
+retained batches) may remove them.
 """
 
 from __future__ import annotations
@@ -47,10 +56,14 @@ STORE_SCHEMA = T.StructType(
         T.StructField("invoice_date", T.DateType()),
         T.StructField("invoice_month", T.StringType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
     ]
 )
 
-STORE_PARTITIONS = ["invoice_month", "batch_id"]
+STORE_PARTITIONS = ["invoice_month", "batch_id", "kind"]
+
+# A month is compacted once it holds more than this many live batch folders.
+COMPACT_AFTER = 16
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, *partitions: str) -> None:
@@ -106,18 +119,77 @@ def _month(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def _read_days(spark: SparkSession, store: str, days: list) -> DataFrame:
-    months = sorted({d.strftime("%Y-%m") for d in days})
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Partials of several batches merged into one row per day, country and invoice.
+
+    Decimal parts add exactly and special parts keep IEEE semantics, so the
+    merged rows aggregate to the same totals as the rows they replace.
+    """
+    return partials.groupBy("invoice_date", "country", "invoice_no").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("revenue_exact").cast("decimal(38,8)").alias("revenue_exact"),
+        F.sum("revenue_special").alias("revenue_special"),
+    )
+
+
+def _store_rows(spark: SparkSession, store: str, months: list[str]) -> DataFrame:
     paths = [f"{store.rstrip('/')}/invoice_month={m}" for m in months]
-    rows = spark.read.option("basePath", store).schema(STORE_SCHEMA).parquet(*paths)
-    return rows.where(F.col("invoice_date").isin(days))
+    return spark.read.option("basePath", store).schema(STORE_SCHEMA).parquet(*paths)
+
+
+def _live_folders(spark: SparkSession, store: str, months: list[str]) -> dict[str, tuple[int, set]]:
+    """Per month, the batch of its latest compaction (-1 if none) and its live batches."""
+    # One row per folder of the touched months, read from file metadata only.
+    folders = _store_rows(spark, store, months).select(*STORE_PARTITIONS[1:], "invoice_month")
+    rows = folders.distinct().collect()
+    compacted = {m: -1 for m in months}
+    for r in rows:
+        if r.kind == "compact":
+            compacted[r.invoice_month] = max(compacted[r.invoice_month], r.batch_id)
+    live = {m: set() for m in months}
+    for r in rows:
+        if r.kind == "batch" and r.batch_id > compacted[r.invoice_month]:
+            live[r.invoice_month].add(r.batch_id)
+    return {m: (compacted[m], live[m]) for m in months}
+
+
+def _live_rows(store_rows: DataFrame, folders: dict[str, tuple[int, set]]) -> DataFrame:
+    month, batch, kind = F.col("invoice_month"), F.col("batch_id"), F.col("kind")
+    keep = F.lit(False)
+    for m, (compacted, _) in folders.items():
+        in_force = ((kind == "compact") & (batch == compacted)) | ((kind == "batch") & (batch > compacted))
+        keep = keep | ((month == m) & in_force)
+    # Partition filters only: folders that are not live are never opened.
+    return store_rows.where(keep)
+
+
+def _compact(spark: SparkSession, store: str, batch_id: int, folders: dict, compact_after: int) -> dict:
+    crowded = sorted(m for m, (_, live) in folders.items() if len(live) > compact_after)
+    if not crowded:
+        return folders
+    live = _live_rows(_store_rows(spark, store, crowded), {m: folders[m] for m in crowded})
+    merged = merge_partials(live).withColumns(
+        {
+            "invoice_month": _month(F.col("invoice_date")),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+            "kind": F.lit("compact"),
+        }
+    )
+    _dynamic_overwrite(merged.select(*STORE_SCHEMA.names), store, *STORE_PARTITIONS)
+    return {**folders, **{m: (batch_id, set()) for m in crowded}}
 
 
-def process_batch(batch: DataFrame, batch_id: int, store: str, output: str) -> None:
+def process_batch(
+    batch: DataFrame, batch_id: int, store: str, output: str, compact_after: int = COMPACT_AFTER
+) -> None:
     """Fold one batch of landed lines into the store and the daily output."""
     spark = batch.sparkSession
     partials = invoice_partials(batch).withColumns(
-        {"invoice_month": _month(F.col("invoice_date")), "batch_id": F.lit(batch_id).cast("bigint")}
+        {
+            "invoice_month": _month(F.col("invoice_date")),
+            "batch_id": F.lit(batch_id).cast("bigint"),
+            "kind": F.lit("batch"),
+        }
     )
     partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -128,7 +200,10 @@ def process_batch(batch: DataFrame, batch_id: int, store: str, output: str) -> N
         _dynamic_overwrite(partials.select(*STORE_SCHEMA.names), store, *STORE_PARTITIONS)
     finally:
         partials.unpersist()
-    daily = aggregate_partials(_read_days(spark, store, days))
+    months = sorted({d.strftime("%Y-%m") for d in days})
+    folders = _compact(spark, store, batch_id, _live_folders(spark, store, months), compact_after)
+    rows = _live_rows(_store_rows(spark, store, months), folders)
+    daily = aggregate_partials(rows.where(F.col("invoice_date").isin(days)))
     _overwrite_days(daily, output, len(days))
 
 
@@ -140,18 +215,21 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> StreamingQuery:
     """Start the stream over Parquet files landing at ``landing``.
 
     ``available_now`` processes what has landed and stops; otherwise the
-    query keeps running and picks up files as they arrive.
+    query keeps running and picks up files as they arrive. A month's store
+    folders are compacted once more than ``compact_after`` batches have
+    written to it since its last compaction.
     """
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(landing)
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: process_batch(df, bid, store, output)
+        lambda df, bid: process_batch(df, bid, store, output, compact_after)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute"
