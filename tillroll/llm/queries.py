@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.catalog import read_table
-from tillroll.llm import exact_dedup, mixing, packing, sharding
+from tillroll.llm import exact_dedup, jaccard_join, mixing, packing, sharding, toxicity
+from tillroll.llm.staging import save
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +41,22 @@ def packed_sequences(
     tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, folder, "documents")
     return packing.pack_documents(docs, f"{tokenizer_dir}/word_bpe_49k.json")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies, by shingles of 4 words that agree to 85 %."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from three quarters of the labels."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = toxicity.train_toxicity(save(toxicity.labelled_sample(docs, labels), "labelled-texts"))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
