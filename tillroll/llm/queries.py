@@ -12,9 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.catalog import read_table
-from tillroll.llm import exact_dedup, jaccard_join, mixing, packing, sharding, toxicity
+from tillroll.llm import exact_dedup, jaccard_join, mixing, nearest, packing, sharding, toxicity, url_filter
 from tillroll.llm.staging import save
 
+#: Verdicts on hosts with all their subdomains and the starts of paths there.
+URL_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's verdict by URL_RULES, or by what a classifier learned from them."""
+    pages = read_table(spark, folder, "pages")
+    labelled = save(url_filter.labelled_by_rules(pages, URL_RULES), "labelled-urls")
+    return url_filter.filter_urls(pages, URL_RULES, labelled)
+
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stays of its group of equal texts."""
@@ -60,3 +76,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest embeddings to each one whose id is divisible by 50."""
+    return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from tillroll.llm.shingles import in_slices
 #: Words whose scores a Python worker remembers.
 REMEMBERED_WORDS = 500_000
 
-#: How much each skipped letter takes from a subsequence's weight, and the most letters it may span.
-GAP_DECAY, SPAN = 0.6, 5
-#: Distances of the second and third letter of a subsequence from the one before.
-_STEPS = [(a, b) for a in range(1, SPAN) for b in range(1, SPAN - a)]
+#: Letters of a subsequence, the most letters that it may span, and what each skipped letter leaves of its weight.
+ORDER, SPAN, GAP_DECAY = 4, 6, 0.6
+#: Places of a subsequence's letters, counted from its first.
+_SHAPES = [(0, *places) for places in combinations(range(1, SPAN), ORDER - 1)]
 
 #: Digits that stand for letters they look like.
 _LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
@@ -35,7 +36,8 @@ _SPELLED_OUT = re.compile(rb"(?<!\S)[a-z](?: [a-z]){3,}(?!\S)")
 
 #: Letters a to z, then other bytes of UTF-8 letters; 0 marks both ends of a word.
 _CODE = np.array([b - 96 if 97 <= b <= 122 else 27 + b % 36 if b >= 128 else 0 for b in range(256)], dtype=np.int64)
-_FEATURES = 64**3
+#: Subsequences are counted by a hash of this many bits.
+_FEATURE_BITS = 20
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -46,20 +48,23 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 def _subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word number, feature, weight) of every subsequence of three letters or ends of words.
+    """(word number, feature, weight) of every subsequence of ORDER letters or ends of words.
 
     A word's weights have the length 1, so that a product of two words is at most about 1.
     """
-    data = np.frombuffer(b"".join(b"^" + w + b"$" for w in words), dtype=np.uint8)
+    data = np.frombuffer(b"".join(b"^^" + w + b"$$" for w in words), dtype=np.uint8)
     code = _CODE[data]
-    number = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
+    number = np.repeat(np.arange(len(words)), [len(w) + 4 for w in words])
     owners, features, weights = [], [], []
-    for a, b in _STEPS:
-        n = max(0, len(code) - a - b)
-        same = np.flatnonzero(number[:n] == number[a + b :])
+    for shape in _SHAPES:
+        n = max(0, len(code) - shape[-1])
+        same = np.flatnonzero(number[:n] == number[shape[-1] :])
+        feature = np.zeros(len(same), dtype=np.int64)
+        for place in shape:
+            feature = feature * 64 + code[same + place]
         owners.append(number[same])
-        features.append(code[same] * 4096 + code[same + a] * 64 + code[same + a + b])
-        weights.append(np.full(len(same), GAP_DECAY ** (a + b - 2)))
+        features.append(feature * 0x9E3779B1 % 2**32 >> 32 - _FEATURE_BITS)
+        weights.append(np.full(len(same), GAP_DECAY ** (shape[-1] + 1 - ORDER)))
     owner, feature, weight = (np.concatenate(x) for x in (owners, features, weights))
     norm = np.sqrt(np.bincount(owner, weight**2, minlength=len(words)))
     return owner, feature, weight / norm[owner]
@@ -87,7 +92,7 @@ def _kernels(words: list[bytes], marks: list[bytes]) -> np.ndarray:
 def _expansion(words: list[bytes], factors: np.ndarray) -> np.ndarray:
     """The weight per subsequence of a sum of kernels with ``words``."""
     owner, feature, weight = _subsequences(words)
-    return np.bincount(feature, weight * factors[owner], minlength=_FEATURES)
+    return np.bincount(feature, weight * factors[owner], minlength=2**_FEATURE_BITS)
 
 
 def _svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
@@ -110,14 +115,14 @@ def _svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: float) -> tu
 
 
 def train_word_machine(
-    counts: list[tuple[bytes, int, int]], landmarks: int, cost: float = 0.1, most_words: int = 30_000
+    counts: list[tuple[bytes, int, int]], landmarks: int, cost: float = 0.1, most_words: int = 20_000
 ) -> tuple[np.ndarray, float]:
     """Learn which words make a text toxic, from (word, toxic texts, clean texts).
 
     A text's label is carried to all its words. Usual words then have both
     labels, and only insults come from toxic texts alone. Kernels are
-    approximated from ``landmarks`` words (Nystroem): half the most telling of
-    toxic texts, half the most common of clean ones. The machine is trained on
+    approximated from ``landmarks`` words (Nystroem): two thirds the most telling
+    of toxic texts, one third the most common of clean ones. The machine is trained on
     the ``most_words`` most frequent words, then again with the words of clean
     texts that it took for insults.
     """
@@ -127,7 +132,7 @@ def train_word_machine(
     telling = np.argsort(-(toxic - (toxic + clean) * share) / np.sqrt(toxic + clean + 1), kind="stable")
     usual = np.argsort(-clean, kind="stable")
     used = np.union1d(telling[: most_words // 2], usual[: most_words // 2])
-    marks = list(dict.fromkeys(words[[*telling[: landmarks // 2], *usual[: landmarks // 2]]]))
+    marks = list(dict.fromkeys(words[[*telling[: landmarks * 2 // 3], *usual[: landmarks // 3]]]))
     values, vectors = np.linalg.eigh(_kernels(marks, marks) + 1e-6 * np.eye(len(marks)))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-6))
     for last in (False, True):
@@ -176,7 +181,7 @@ def _fit_probability(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, flo
     return float(w[0]), float(w[1])
 
 
-def train_toxicity(texts: DataFrame, landmarks: int = 200, most_counts: int = 100_000) -> ToxicityModel:
+def train_toxicity(texts: DataFrame, landmarks: int = 300, most_counts: int = 100_000) -> ToxicityModel:
     """Train on ``texts`` (text, toxic 0 or 1), a sample that the caller keeps bounded.
 
     Words are counted on the executors. The ``most_counts`` most frequent of
@@ -187,7 +192,7 @@ def train_toxicity(texts: DataFrame, landmarks: int = 200, most_counts: int = 10
     seen = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     if not (seen.get(0) and seen.get(1)):
         always = 500.0 if seen.get(1) else -500.0
-        return ToxicityModel(np.zeros(_FEATURES), 0.0, 0.0, always)
+        return ToxicityModel(np.zeros(2**_FEATURE_BITS), 0.0, 0.0, always)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter[bytes](), Counter[bytes]()
