@@ -50,7 +50,7 @@ def _set_rows(texts: DataFrame, words: int) -> DataFrame:
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    shape = "row_id long, doc_id long, text_key long, set_id long, size long, profile binary"
+    shape = "row_id string, doc_id long, text_key long, set_id long, size long, profile binary"
     return texts.mapInArrow(describe, shape)
 
 
@@ -116,7 +116,7 @@ def _blocks(prefixes: DataFrame, percent: int) -> DataFrame:
     many tokens that near copies share lead to the same few blocks.
     """
     line = Window.partitionBy("token").orderBy("size", "set_id")
-    too_large = lambda small, large: F.col(small) * 100 < F.col(large) * percent
+    too_large = lambda small, large: F.col(small) * 100 < F.col(large) * percent
     lined = prefixes.select(
         "*", F.lag("size").over(line).alias("before"), F.lead("size").over(line).alias("after")
     ).where(~(F.coalesce(too_large("before", "size"), F.lit(True)) & F.coalesce(too_large("size", "after"), F.lit(True))))
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, row_id:
     """
     row_id = F.monotonically_increasing_id() if row_id is None else row_id
     texts = docs.select(
-        row_id.alias("row_id"),
+        row_id.cast("string").alias("row_id"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("text_key"),
         F.col("text").cast("binary").alias("text"),

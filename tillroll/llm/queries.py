@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.catalog import read_table
-from tillroll.llm import exact_dedup, jaccard_join, mixing, nearest, packing, sharding, toxicity, url_filter
+from tillroll.llm import exact_dedup, jaccard_join, line_dedup, mixing, nearest, packing
+from tillroll.llm import pseudonyms, sharding, toxicity, url_filter
 from tillroll.llm.staging import save
 
 #: Verdicts on hosts with all their subdomains and the starts of paths there.
@@ -50,34 +51,56 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_sequences(
-    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
-) -> DataFrame:
-    """All documents as token pieces with their places in sequences of 4096 tokens."""
+def pack(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token pieces of ``docs`` in sequences of 4096; the tokenizer's folder defaults to TOKENIZER_DIR."""
     tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    docs = read_table(spark, folder, "documents")
     return packing.pack_documents(docs, f"{tokenizer_dir}/word_bpe_49k.json")
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces with their places in sequences of 4096 tokens."""
+    return pack(read_table(spark, folder, "documents"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, by shingles of 4 words that agree to 85 %."""
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"), words=4, percent=85)
 
 
+#: Probability from which a text counts as toxic.
+TOXIC_FROM = 0.3
+
+
+def _held_out() -> Column:
+    """Documents whose labels are never learned from, so that accuracy can be measured on them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of the labels of all documents that aren't held out."""
+    labels = read_table(spark, folder, "labels").where(~_held_out())
+    texts = toxicity.labelled_sample(read_table(spark, folder, "documents"), labels)
+    return toxicity.train_toxicity(save(texts, "labelled-texts"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic, learned from three quarters of the labels."""
-    docs = read_table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labels = read_table(spark, folder, "labels").where(~held_out)
-    model = toxicity.train_toxicity(save(toxicity.labelled_sample(docs, labels), "labelled-texts"))
-    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
-        "doc_id",
-        F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, folder)).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest embeddings to each one whose id is divisible by 50."""
     return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change-me") -> DataFrame:
+    """All documents with personal numbers and dates under pseudonyms; set a secret ``key`` of your own."""
+    return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the runs of lines of 50 words or more that an earlier one has."""
+    return line_dedup.delete_repeated_runs(read_table(spark, folder, "documents"))
