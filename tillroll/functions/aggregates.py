@@ -16,22 +16,26 @@ def _col(c: Column | str) -> Column:
 
 def _exact_parts(c: Column | str, scale: int) -> tuple[Column, Column]:
     x = _col(c).cast("double")
-    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    decimal_part = F.sum(F.when(finite, x).try_cast(f"decimal(38,{scale})"))
-    special_part = F.sum(F.when(~finite, x))
-    return decimal_part, special_part
+    # Larger values would leave no room for the sum of many rows.
+    moderate = F.when(F.abs(x) < 1e18, x).cast(f"decimal(38,{scale})")
+    rest = x - F.coalesce(moderate.cast("double"), F.lit(0.0))
+    return F.sum(moderate), F.sum(rest)
+
+
+def _joined(exact: Column, rest: Column) -> Column:
+    return rest + F.coalesce(exact.cast("double"), F.lit(0.0))
 
 
 def exact_sum(c: Column | str, scale: int = MONEY_SCALE) -> Column:
     """Order-independent sum of a double column, returned as double.
 
-    Finite values are summed as ``DECIMAL(38, scale)``, which is exact and
-    associative, so the result is the same for any partitioning. NaN and
-    infinities keep IEEE semantics: any NaN, or both infinities, give NaN;
-    one infinity gives that infinity. NULLs are skipped; all NULL gives NULL.
+    Values are summed as ``DECIMAL(38, scale)``, which is exact and
+    associative, so the result is the same for any partitioning. What such a
+    decimal can't hold is summed as double beside it: digits beyond ``scale``,
+    values of 1e18 and more, NaN and infinities, which keep IEEE semantics.
+    NULLs are skipped; all NULL gives NULL.
     """
-    decimal_part, special_part = _exact_parts(c, scale)
-    return F.coalesce(special_part, decimal_part.cast("double"))
+    return _joined(*_exact_parts(c, scale))
 
 
 def exact_sum_parts(
@@ -39,9 +43,9 @@ def exact_sum_parts(
 ) -> list[Column]:
     """The two partial sums of :func:`exact_sum`, to be stored and merged later.
 
-    The decimal part sums the finite values, the special part the NaN and
-    infinite ones; :func:`merge_exact_sums` combines partials of any split
-    into exactly the :func:`exact_sum` of all the values.
+    The decimal part sums what a decimal holds, the special part the rest;
+    :func:`merge_exact_sums` combines partials of any split into the
+    :func:`exact_sum` of all the values.
     """
     decimal_part, special_part = _exact_parts(c, scale)
     return [decimal_part.alias(exact_name), special_part.alias(special_name)]
@@ -49,7 +53,7 @@ def exact_sum_parts(
 
 def merge_exact_sums(exact: Column | str, special: Column | str) -> Column:
     """Aggregate partials made by :func:`exact_sum_parts` into the total, as double."""
-    return F.coalesce(F.sum(_col(special)), F.sum(_col(exact)).cast("double"))
+    return _joined(F.sum(_col(exact)), F.sum(_col(special)))
 
 
 def safe_sum(c: Column | str, scale: int = MONEY_SCALE) -> Column:
