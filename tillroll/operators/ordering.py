@@ -2,7 +2,7 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one
 task. Instead the rows are range-partitioned and sorted by Spark, each
-partition's row count is computed (one small row per partition), and a
+partition is saved as it is, its row count is taken (one small row per partition), and a
 row's position is the number of rows in earlier partitions plus its index
 within its own partition. The only driver-side data is the per-partition
 count table, whose size is the partition count, not the row count.
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.catalog import shared_dir
+
 _PARTITION_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -23,10 +25,15 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     order among themselves. The broadcast join keeps the sorted partitions
     in place, so rows come out in position order without a second sort.
     """
+    context = df.sparkSession.sparkContext
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    # Sorted twice, rows could fall into other partitions the second time.
     tagged = (
         df.orderBy(*order)
         .withColumn("_pos_part", F.spark_partition_id())
         .withColumn("_pos_id", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = tagged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     offsets = counts.withColumn(
