@@ -108,21 +108,18 @@ def write_csv(
     return rows
 
 
-def _normalized(path: str) -> str:
-    text = path.rstrip("/")
-    for scheme in ("file://", "file:"):
-        if text.startswith(scheme):
-            text = text[len(scheme) :]
-    return text
-
-
 def reads_from(df: DataFrame, path: str) -> bool:
     """Whether any input file of ``df`` lies at or under ``path``."""
-    target = _normalized(path)
-    return any(
-        _normalized(f) == target or _normalized(f).startswith(target + "/")
-        for f in df.inputFiles()
-    )
+    fs, target, jvm = _hadoop_fs(df.sparkSession, path)
+    target = fs.makeQualified(target).toUri().normalize()
+    for name in df.inputFiles():
+        file = jvm.java.net.URI(name)  # percent-encoded, unlike the path given
+        if (file.getScheme() or "") != (target.getScheme() or ""):
+            continue
+        same_store = (file.getAuthority() or "") == (target.getAuthority() or "")
+        if same_store and f"{file.getPath()}/".startswith(f"{target.getPath().rstrip('/')}/"):
+            return True
+    return False
 
 
 def overwrite_parquet(df: DataFrame, path: str) -> int:
