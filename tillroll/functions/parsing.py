@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Day-first time text: D/M/YYYY H:MM with optional :SS, leading zeros optional.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-5][0-9]))?$"
 
 # ISO time text: YYYY-MM-DD HH:MM with optional :SS and an optional fraction.
 ISO_TIME_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.[0-9]{1,9})?)?$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})(:([0-5][0-9])(\.[0-9]{1,9})?)?$"
 )
 
 # Curated date text: YYYY-MM-DD, optionally followed by a time of day.
 DATE_TEXT_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,9})?)?)?$"
 )
 
 _OUTER_SPACE = r"^\s+|\s+$"
@@ -59,7 +60,9 @@ def numeric_or_null(c: Column | str) -> Column:
 def to_whole_number(c: Column | str) -> Column:
     """Text such as ``17850`` or ``17850.0`` to a bigint; NULL unless whole."""
     x = to_number(c)
-    return F.when((x == F.floor(x)) & (F.abs(x) < F.lit(9.2e18)), x.cast("bigint"))
+    # Ids above 2^53 would lose digits as doubles.
+    exact = strip_outer_space(_col(c).cast("string")).try_cast("decimal(38,10)")
+    return F.when((x == F.floor(x)) & (exact == F.floor(exact)), exact.try_cast("bigint"))
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:

@@ -4,9 +4,10 @@ Filters apply in order: countries, then an inclusive date range, then an
 inclusive revenue range. When a bound is not given, the dashboard's default
 is used, derived lazily from the rows still left: the first eight countries
 in code-point order, then the smallest and largest remaining date, then the
-smallest and largest remaining revenue. Data-dependent defaults are scalar
-subqueries (``DataFrame.scalar()``) or a broadcast semi join against a set
-of at most eight rows, so nothing is collected to the driver.
+smallest and largest remaining revenue. Every value lies between the smallest
+and the largest, so these two defaults only drop nulls. What depends on the
+data comes from a broadcast semi join against at most eight rows and from one
+scalar subquery, so nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -87,24 +88,33 @@ def analysis_filters(
     """Apply the dashboard's three filters in order, with its defaults.
 
     ``None`` for a filter means the dashboard default for it; an empty
-    country list means no country filter. The result keeps the input's
-    columns, with ``invoice_date`` read as a date, and repeated rows.
+    country list means no country filter. A filter whose column is absent is
+    skipped. The result keeps the input's columns, with ``invoice_date`` read
+    as a date, and repeated rows.
     """
-    if countries is None:
-        step1 = keep_default_countries(df)
+    rows = df
+    if "country" in df.columns:
+        rows = keep_default_countries(df) if countries is None else filter_countries(df, countries)
+    in_days = in_money = F.lit(True)
+    if "invoice_date" in df.columns:
+        rows = _dated(rows)
+        day = F.col("invoice_date")
+        in_days = day.isNotNull() if date_range is None else day.between(*map(_lit, date_range))
+        in_days = F.coalesce(in_days, F.lit(False))
+        any_date = F.count("invoice_date") > 0
     else:
-        step1 = filter_countries(df, countries)
-    step1 = _dated(step1)
-    if date_range is None:
-        start = step1.select(F.min("invoice_date")).scalar()
-        end = step1.select(F.max("invoice_date")).scalar()
+        any_date = F.lit(False)
+    if "total_revenue" in df.columns:
+        money = F.col("total_revenue")
+        in_money = money.isNotNull() if revenue_range is None else money.between(*map(_lit, revenue_range))
+        in_money = F.coalesce(in_money, F.lit(False))
+        of_days = F.when(in_days, money)
+        spread = F.when(any_date, F.min(of_days) < F.max(of_days)).otherwise(F.min(money) < F.max(money))
     else:
-        start, end = date_range
-    step2 = filter_date_range(step1, start, end)
-    if revenue_range is None:
-        lo = step2.select(F.min("total_revenue")).scalar()
-        hi = step2.select(F.max("total_revenue")).scalar()
-    else:
-        lo, hi = revenue_range
-    step3 = filter_revenue_range(step2, lo, hi)
-    return step3.select(*df.columns)
+        spread = F.lit(False)
+    # Which of the two ranges apply, from one pass over the countries' rows.
+    applies = rows.agg(
+        F.struct(any_date.alias("days"), F.coalesce(spread, F.lit(False)).alias("money"))
+    ).scalar()
+    kept = rows.where((~applies["days"] | in_days) & (~applies["money"] | in_money))
+    return kept.select(*df.columns)

@@ -24,7 +24,7 @@ class MissingColumnsError(ValueError):
 
     def __init__(self, missing: list[str]):
         self.missing = list(missing)
-        super().__init__(f"Missing required columns: {', '.join(self.missing)}")
+        super().__init__(f"invoice lines lack these columns: {', '.join(self.missing)}")
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def publish_zones(
     curated_at = f"{zone_path(root, 'curated')}/{curated_name}"
     write_csv(raw, raw_at)
     overwrite_parquet(curated, curated_at)
-    raw_back = read_csv_text(spark, raw_at, columns=raw.columns)
+    raw_back = read_csv_text(spark, raw_at, columns=raw.columns, multi_line=True)
     curated_back = spark.read.parquet(curated_at)
     return raw_back.agg(F.lit("raw").alias("zone"), F.count(F.lit(1)).alias("row_count")).unionByName(
         curated_back.agg(F.lit("curated").alias("zone"), F.count(F.lit(1)).alias("row_count"))

@@ -26,7 +26,11 @@ log = logging.getLogger(__name__)
 
 LANDING_RANGE = (dt.date(2024, 11, 1), dt.date(2024, 11, 30))
 
-TYPED_CSV_OPTIONS = {**files.CSV_READ_OPTIONS, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+TYPED_CSV_OPTIONS = {
+    **files.CSV_READ_OPTIONS,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "multiLine": "true",
+}
 
 
 def read_normalized_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -72,7 +76,7 @@ def retail_batch_run(
     raw_at = f"{zones.zone_path(root, 'raw')}/invoice_lines"
     curated_at = f"{zones.zone_path(root, 'curated')}/daily_country"
     normalize_extract_job(extract, raw_at)
-    daily_country_job(read_normalized_csv(spark, raw_at), curated_at)
+    daily_country_job(normalize_lines(extract), curated_at)
     return warehouse.recreate_load(spark, curated_at, table, table_location)
 
 
@@ -118,7 +122,7 @@ def filtered_csv_export(spark: SparkSession, root: str) -> DataFrame:
     rows = filters.analysis_filters(read_table(spark, root, "country_day_totals"))
     out = work_dir(spark, "export")
     files.write_csv(rows, out, single_file=True)
-    return files.read_csv_text(spark, out, columns=rows.columns)
+    return files.read_csv_text(spark, out, columns=rows.columns, multi_line=True)
 
 
 def zone_publish(spark: SparkSession, root: str) -> DataFrame:

@@ -174,8 +174,8 @@ DROP_CANCELLED_SQL = "SELECT * FROM invoice_lines WHERE NOT starts_with(invoice_
 POSITIVE_QUANTITY_SQL = "SELECT * FROM invoice_lines WHERE quantity > 0 AND NOT isnan(quantity)"
 
 _NUMBER = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
-_DAY_FIRST = r"'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$'"
-_ISO = r"'^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2})(:([0-9]{2})(\.[0-9]{1,9})?)?$'"
+_DAY_FIRST = r"'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-5][0-9]))?$'"
+_ISO = r"'^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})(:([0-5][0-9])(\.[0-9]{1,9})?)?$'"
 
 
 def _number_sql(col: str) -> str:

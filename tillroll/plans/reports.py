@@ -121,6 +121,11 @@ def analysis_filters(spark: SparkSession, root: str) -> DataFrame:
     return _filtered(spark, root)
 
 
+def filtered_sorted_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The rows left by the dashboard's default filters, by date, then country."""
+    return curated.sorted_preview(_filtered(spark, root))
+
+
 def filtered_kpis(spark: SparkSession, root: str) -> DataFrame:
     return curated.kpis(_filtered(spark, root))
 

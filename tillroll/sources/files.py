@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 log = logging.getLogger(__name__)
 
 SINGLE_FILE_NAME = "part-00000.parquet"
+# Fields may hold line breaks, so one task reads a CSV file whole; this bounds its work.
+CSV_ROWS_PER_FILE = 1_000_000
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -100,9 +102,8 @@ def write_csv(
     """
     observation = Observation("csv_rows")
     out = as_csv_text(df).observe(observation, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        out = out.repartition(1)
-    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    writer = out.repartition(1).write if single_file else out.write.option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
+    writer.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
     rows = int(observation.get["rows"])
     log.info("wrote %d rows as CSV to %s", rows, path)
     return rows
@@ -110,7 +111,7 @@ def write_csv(
 
 def reads_from(df: DataFrame, path: str) -> bool:
     """Whether any input file of ``df`` lies at or under ``path``."""
-    fs, target, jvm = _hadoop_fs(df.sparkSession, path)
+    fs, target, jvm = hadoop_fs(df.sparkSession, path)
     target = fs.makeQualified(target).toUri().normalize()
     for name in df.inputFiles():
         file = jvm.java.net.URI(name)  # percent-encoded, unlike the path given
@@ -145,7 +146,7 @@ def read_parquet(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -163,7 +164,7 @@ def write_single_parquet_file(
     fixed name. Meant for aggregates that fit one task.
     """
     df.repartition(1).write.mode("overwrite").parquet(folder)
-    fs, folder_path, jvm = _hadoop_fs(df.sparkSession, folder)
+    fs, folder_path, jvm = hadoop_fs(df.sparkSession, folder)
     parts = [
         s.getPath()
         for s in fs.listStatus(folder_path)

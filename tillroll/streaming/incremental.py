@@ -26,7 +26,11 @@ micro-batch is handled in ``foreachBatch`` in three idempotent steps:
 Replaying a batch after a failure rewrites the same partitions with the same
 rows (a compaction already made by the batch stays in force, and one that
 did not finish is made again), and the file source's checkpoint records
-which files were taken, so a restart continues where it stopped. The
+which files were taken, so a restart continues where it stopped. A source
+file delivered again, under whatever name, is recognised by its source_file
+and the checksum of its rows in a batch, and left out; the register of
+deliveries lies beside the store. Two deliveries that land in one batch are
+not told apart from two parts of one file. The
 checkpoint and the store belong together: batch ids restart at 0 with a new
 checkpoint. Superseded folders are never read again; the store's retention
 (for example a storage lifecycle rule on folders older than the checkpoint's
@@ -45,6 +49,7 @@ from tillroll.functions import exact_sum_parts, merge_exact_sums
 from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.normalize import prepare_lines
 from tillroll.schemas import CURATED_COLUMNS, CURATED_SCHEMA, LANDED_SCHEMA
+from tillroll.sources.files import hadoop_fs
 
 STORE_SCHEMA = T.StructType(
     [
@@ -64,6 +69,8 @@ STORE_PARTITIONS = ["invoice_month", "batch_id", "kind"]
 
 # A month is compacted once it holds more than this many live batch folders.
 COMPACT_AFTER = 16
+# Files this much older than the newest one still count; Spark's own default is a week.
+MAX_FILE_AGE = "3650d"
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, *partitions: str) -> None:
@@ -71,6 +78,7 @@ def _dynamic_overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     # adaptive execution splits a partition too big for one task.
     (
         df.hint("rebalance", *partitions)
+        .sortWithinPartitions(*partitions, "invoice_date")  # lets readers of a day skip row groups
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
@@ -139,18 +147,18 @@ def _store_rows(spark: SparkSession, store: str, months: list[str]) -> DataFrame
 
 def _live_folders(spark: SparkSession, store: str, months: list[str]) -> dict[str, tuple[int, set]]:
     """Per month, the batch of its latest compaction (-1 if none) and its live batches."""
-    # One row per folder of the touched months, read from file metadata only.
-    folders = _store_rows(spark, store, months).select(*STORE_PARTITIONS[1:], "invoice_month")
-    rows = folders.distinct().collect()
-    compacted = {m: -1 for m in months}
-    for r in rows:
-        if r.kind == "compact":
-            compacted[r.invoice_month] = max(compacted[r.invoice_month], r.batch_id)
-    live = {m: set() for m in months}
-    for r in rows:
-        if r.kind == "batch" and r.batch_id > compacted[r.invoice_month]:
-            live[r.invoice_month].add(r.batch_id)
-    return {m: (compacted[m], live[m]) for m in months}
+    found = {}
+    for month in months:
+        # Folder names tell all, so no row is read.
+        fs, pattern, _ = hadoop_fs(spark, f"{store.rstrip('/')}/invoice_month={month}/batch_id=*/kind=*")
+        batches = {"batch": set(), "compact": {-1}}
+        for status in fs.globStatus(pattern):
+            folder = status.getPath()
+            kind = folder.getName().removeprefix("kind=")
+            batches[kind].add(int(folder.getParent().getName().removeprefix("batch_id=")))
+        compacted = max(batches["compact"])
+        found[month] = (compacted, {b for b in batches["batch"] if b > compacted})
+    return found
 
 
 def _live_rows(store_rows: DataFrame, folders: dict[str, tuple[int, set]]) -> DataFrame:
@@ -179,12 +187,35 @@ def _compact(spark: SparkSession, store: str, batch_id: int, folders: dict, comp
     return {**folders, **{m: (batch_id, set()) for m in crowded}}
 
 
+def _new_deliveries(batch: DataFrame, batch_id: int, register: str) -> DataFrame:
+    """Lines of source files that no earlier batch holds with the same rows; notes them in ``register``."""
+    spark = batch.sparkSession
+    row = F.xxhash64(*batch.columns).cast("decimal(38,0)")
+    delivered = batch.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"), F.sum(row).alias("checksum"))
+    noted = delivered.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    (
+        noted.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(register)
+    )
+    known = spark.read.schema(noted.schema).parquet(register)
+    earlier = known.where(F.col("batch_id") < batch_id)
+    again = (
+        known.where(F.col("batch_id") == batch_id)
+        .join(earlier, ["source_file", "lines", "checksum"], "left_semi")
+        .select("source_file")
+    )
+    return batch.join(again, "source_file", "left_anti")
+
+
 def process_batch(
     batch: DataFrame, batch_id: int, store: str, output: str, compact_after: int = COMPACT_AFTER
 ) -> None:
     """Fold one batch of landed lines into the store and the daily output."""
     spark = batch.sparkSession
-    partials = invoice_partials(batch).withColumns(
+    fresh = _new_deliveries(batch, batch_id, f"{store.rstrip('/')}-deliveries")
+    partials = invoice_partials(fresh).withColumns(
         {
             "invoice_month": _month(F.col("invoice_date")),
             "batch_id": F.lit(batch_id).cast("bigint"),
@@ -216,6 +247,7 @@ def start(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     compact_after: int = COMPACT_AFTER,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> StreamingQuery:
     """Start the stream over Parquet files landing at ``landing``.
 
@@ -224,7 +256,7 @@ def start(
     folders are compacted once more than ``compact_after`` batches have
     written to it since its last compaction.
     """
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+    reader = spark.readStream.schema(LANDED_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(landing)
