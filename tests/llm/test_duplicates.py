@@ -1,4 +1,4 @@
-"""Exact copies, near copies and repeated lines against brute force, on small made-up rows."""
+"""Exact copies, near copies and repeated passages against brute force, on small made-up rows."""
 
 from __future__ import annotations
 
@@ -63,27 +63,45 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert got == _brute_components(texts, 4, 85)
 
 
-def _brute_line_dedup(texts, min_words):
-    places = {}
-    for i, text in texts:
-        lines = [(k, line) for k, line in enumerate(text.split("\n")) if line.split()]
-        for start in range(len(lines)):
-            for end in range(start + 1, len(lines) + 1):
-                run = tuple(line for _, line in lines[start:end])
-                if sum(len(line.split()) for line in run) >= min_words:
-                    places.setdefault(run, []).append((i, [k for k, _ in lines[start:end]]))
-    deleted = {(i, k) for found in places.values() for i, lines in found[1:] for k in lines}
-    return {i: "\n".join(s for k, s in enumerate(t.split("\n")) if (i, k) not in deleted) for i, t in texts}
+def _brute_passages(texts, min_words):
+    seen, left = set(), {}
+    for i, text in sorted(texts):
+        words, deleted = text.split(), set()
+        for start in range(len(words) - min_words + 1):
+            run = tuple(words[start : start + min_words])
+            if run in seen:
+                deleted.update(range(start, start + min_words))
+            seen.add(run)
+        pieces = re.findall(r"(?:^\s+)?\S+\s*", text)
+        left[i] = "".join(p for k, p in enumerate(pieces) if k not in deleted) if deleted else text
+    return left
 
 
-def test_repeated_line_runs_equal_brute_force(spark):
+def test_repeated_passages_equal_brute_force(spark):
     rng = random.Random(3)
     bag = [" ".join(rng.choice("abcdefgh") for _ in range(rng.randint(0, 7))) for _ in range(14)]
     texts = [(i, "\n".join(rng.choice(bag) for _ in range(rng.randint(1, 18)))) for i in range(30)]
     texts += [(50, "x1\n" + texts[3][1] + "\ny2"), (51, texts[3][1]), (54, "")]
     got = {r.doc_id: r.text for r in delete_repeated_runs(_docs(spark, texts + [(60, None)]), 12).collect()}
     assert got.pop(60) is None
-    assert got == _brute_line_dedup(texts, 12)
+    assert got == _brute_passages(texts, 12)
+
+
+def test_passages_in_mid_line_are_deleted_from_later_texts(spark):
+    rng = random.Random(8)
+    words = _words(rng, 51)
+    passage, wrapped = " ".join(words), "\n".join([" ".join(words[:20]), " ".join(words[20:])])
+    short = " ".join(_words(rng, 49))
+    texts = [(1, f"one {passage} two\n{short}"), (2, f"three\nfour {wrapped} five\nsix {short} seven"), (3, f" {passage}")]
+    got = {r.doc_id: (r.text, r.removed_words) for r in delete_repeated_runs(_docs(spark, texts)).collect()}
+    assert got == {1: (texts[0][1], 0), 2: (f"three\nfour five\nsix {short} seven", 51), 3: ("", 51)}
+
+
+def test_whole_copies_keep_the_first_text(spark):
+    text = " ".join(_words(random.Random(9), 60))
+    texts = [(4, text), (None, text), (4, text), (5, "a b"), (6, "a b")]
+    got = [(r.doc_id, r.text) for r in delete_repeated_runs(_docs(spark, texts)).collect()]
+    assert sorted(got, key=str) == sorted([(4, ""), (None, text), (4, ""), (5, "a b"), (6, "a b")], key=str)
 
 
 def test_empty_tables(spark):

@@ -1,112 +1,178 @@
-"""Repeated runs of lines, found by prefix doubling over line ids, with later copies deleted."""
+"""Repeated passages, found by prefix doubling over word ids, with later copies deleted."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import WORD, save
+from tillroll.llm.staging import WHITE_SPACE, WORD, save
+from tillroll.operators.ordering import with_positions
 
+#: A word with the white space after it, and for a text's first word also before it.
+PIECE = rf"(?:^{WHITE_SPACE}+)?{WORD}{WHITE_SPACE}*"
+#: One in so many short runs, picked by name, is looked up first to see where text is unique.
+SAMPLED = 8
+#: Bits of a place that hold the word's number; the text's number is above them.
+WORD_BITS = 30
 
-def _line_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """Shortest runs of lines with ``min_words`` words, from and up to every line.
 
-    Returns document key, place of the run's first and last line, and run_id,
-    which is the same for runs of the same lines anywhere.
+def _word_ids(text: str) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
+
+
+def _name_runs(rows: DataFrame, words: int) -> DataFrame:
+    """Turn ``names`` from ids of single words into ids of the runs of ``words`` words from each on.
+
+    Explode them with an outer generator: for an inner one, Spark tests their
+    size below all the steps, where the expression has grown exponentially.
     """
-    lines = save(
-        # The ids come first: taken together with the lines, each line would get its own.
-        docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
-        .select(
-            "row_id",
-            "doc_id",
-            F.xxhash64("text").alias("text_key"),
-            F.posexplode(F.split("text", "\n")).alias("place", "line"),
+    length = 1
+    while length < words:
+        step = min(length, words - length)  # the last two halves may overlap
+        later = F.slice("names", F.lit(step + 1), F.greatest(F.size("names") - step, F.lit(0)))
+        rows = rows.withColumn("names", F.transform(later, lambda name, at: F.xxhash64(F.get("names", at), name)))
+        length += step
+    return rows
+
+
+def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """Parts of texts that can hold a repeated run of ``min_words`` words: cut_key (the text), stretches (from, size).
+
+    A run that has a shorter run found nowhere else isn't repeated. Texts
+    without such short runs are left out; all of them can be repeated. Equal
+    texts count as one place.
+    """
+    short = 2 ** (max(min_words // 2, 1).bit_length() - 1)
+    lone = (
+        _name_runs(texts.select("text_key", _word_ids("text").alias("names")), short)
+        .select("text_key", F.size("names").alias("n"), F.posexplode_outer("names").alias("at", "name"))
+        .where(F.col("name") % SAMPLED == 0)
+        .groupBy("name")
+        .agg(
+            *[F.max(c).alias(c) for c in ("text_key", "n", "at")],
+            F.min("text_key").alias("least_key"),
+            F.min("at").alias("least_at"),
         )
-        .withColumn("words", F.regexp_count("line", F.lit(WORD)))
-        .where("words > 0")
-        .select("row_id", "doc_id", "text_key", "place", "words", F.xxhash64("line").alias("from_0")),
-        "lines",
+        .where("text_key = least_key and at = least_at")
+        .groupBy("text_key")
+        .agg(F.max("n").alias("n"), F.sort_array(F.collect_list("at")).alias("at"))
+    )
+    cuts = lone.select("text_key", F.concat(F.array(F.lit(-1)), "at", F.array("n")).alias("cuts"))
+    between = F.transform(
+        F.slice("cuts", F.lit(2), F.size("cuts") - 1),
+        lambda cut, i: F.struct(
+            (F.get("cuts", i) + 1).alias("from"), (cut - F.get("cuts", i) + short - 2).alias("size")
+        ),
+    )
+    return cuts.select(
+        F.col("text_key").alias("cut_key"), F.filter(between, lambda s: s["size"] >= min_words).alias("stretches")
     )
-    in_order = Window.partitionBy("row_id").orderBy("place")
-    through = F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    lines = lines.withColumn("end", through).withColumn("begin", F.col("end") - F.col("words"))
-    # from_k names the 2 ** k lines from here on, to_k the 2 ** k lines up to here.
-    levels = range(min_words.bit_length())
-    for k in levels[1:]:
-        half = 2 ** (k - 1)
-        lines = lines.withColumn(
-            f"from_{k}", F.xxhash64(f"from_{k - 1}", F.lead(f"from_{k - 1}", half).over(in_order))
-        )
-    lines = lines.withColumns({f"to_{k}": F.lag(f"from_{k}", 2**k - 1).over(in_order) for k in levels})
-    starts, ends = (F.array(*[f"{side}_{k}" for k in levels]) for side in ("from", "to"))
-    lines = lines.withColumn("starts", starts).withColumn("ends", ends)
 
-    def runs(frame, first: Column, last: Column, starts: Column, ends: Column) -> DataFrame:
-        run = lines.select(
-            "doc_id",
-            "text_key",
-            first.alias("first"),
-            last.alias("last"),
-            F.count("*").over(frame).alias("n"),
-            F.sum("words").over(frame).alias("words"),
-            starts.alias("starts"),
-            ends.alias("ends"),
-        ).where(F.col("words") >= min_words)
-        # Two overlapping halves of 2 ** k lines make up any run.
-        level = (F.floor(F.log2("n")) + 1).cast("int")
-        run_id = F.xxhash64("n", F.element_at("starts", level), F.element_at("ends", level))
-        return run.select("doc_id", "text_key", "first", "last", run_id.alias("run_id"))
-
-    onwards = Window.partitionBy("row_id").orderBy("begin").rangeBetween(0, min_words - 1)
-    back = Window.partitionBy("row_id").orderBy("end").rangeBetween(1 - min_words, 0)
-    place = F.col("place")
-    return runs(onwards, place, F.last("place").over(onwards), F.col("starts"), F.last("ends").over(onwards)).unionByName(
-        runs(back, F.first("place").over(back), place, F.first("starts").over(back), F.col("ends"))
+
+def _is_first() -> Column:
+    """Whether a row of texts is the first of its equals, once joined to the distinct texts."""
+    return (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("owner"))
+
+
+def _repeated_spans(texts: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
+    """Spans of words that an earlier place has too: span_no (the text), begins, ends (exclusive)."""
+    whole = F.array(F.struct(F.lit(0).alias("from"), F.lit(2**31 - 1).alias("size")))
+    stretches = save(
+        distinct.join(_stretches(texts, min_words), F.col("key") == F.col("cut_key"), "left")
+        .select("key", "owner", "text_no", F.coalesce("stretches", whole).alias("stretches"))
+        .where(F.size("stretches") > 0),
+        "stretches",
+    )
+    candidates = (
+        texts.join(stretches, _is_first())
+        .select("text_no", "stretches", _word_ids("text").alias("ids"))
+        .select("text_no", "ids", F.explode("stretches").alias("part"))
+        .select("text_no", "part.from", F.slice("ids", F.col("part.from") + 1, F.col("part.size")).alias("names"))
+    )
+    place = F.shiftleft("text_no", WORD_BITS) + F.col("from") + F.col("at")
+    runs = save(
+        _name_runs(candidates, min_words)
+        .select("text_no", "from", F.posexplode_outer("names").alias("at", "run_id"))
+        .where("run_id is not null")
+        .select("run_id", place.alias("place")),
+        "word-runs",
+    )
+    # Saved, so that the join below can split a run with very many places over several tasks.
+    repeated = save(
+        runs.groupBy(F.col("run_id").alias("name"))
+        .agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
+        .where("latest > earliest")
+        .drop("latest"),
+        "repeated-runs",
+    )
+    near = lambda a, b: F.coalesce(b - a <= min_words, F.lit(False))
+    begins = F.filter("at", lambda at, i: ~near(F.get("at", i - 1), at))
+    ends = F.filter("at", lambda at, i: ~near(at, F.get("at", i + 1)))
+    return (
+        runs.join(repeated, F.col("run_id") == F.col("name"))
+        .where("place > earliest")
+        .groupBy(F.shiftright("place", WORD_BITS).alias("span_no"))
+        .agg(F.sort_array(F.collect_set(F.col("place").bitwiseAND(2**WORD_BITS - 1).cast("int"))).alias("at"))
+        .select("span_no", begins.alias("begins"), F.transform(ends, lambda at: at + min_words).alias("ends"))
     )
 
 
 def delete_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Delete each run of lines with ``min_words`` words or more that an earlier place has too.
+    """Delete each run of ``min_words`` words or more that an earlier place has too.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Lines end
-    with a line feed and are compared exactly; lines without words separate
-    nothing and stay. Places are ordered by doc_id (null first), then within
-    the text.
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A run may
+    begin and end anywhere in a line. Words are compared exactly, the white
+    space between them isn't; a deleted word takes the white space after it
+    along. Places are ordered by doc_id (null first), then within the text.
 
-    Prefix doubling names the runs of 1, 2, 4, ... lines from every line. Two
-    such names identify any run. Suffixes of the corpus that begin with the
-    same run are one interval of common prefixes in its suffix array, and such
-    intervals are all that is needed; so they are gathered by name, and the
-    array isn't sorted. The shortest runs that are long enough, from and up to
-    every line, together cover exactly the maximal repeated runs.
+    Prefix doubling names the runs of 1, 2, 4, ... words from every word, and
+    two overlapping names the runs of ``min_words``. Suffixes of the corpus that
+    begin with the same run are one interval of common prefixes in its suffix
+    array, and such intervals are all that is needed; so they are gathered by
+    name, and the array isn't sorted. Together these runs cover exactly the
+    maximal repeated ones. Equal texts are searched once.
 
-    Returns one row per input row: doc_id, text, removed_lines. Null texts stay
+    Returns one row per input row: doc_id, text, removed_words. Null texts stay
     null. Rows repeated in full count as one and are treated alike.
     """
-    runs = save(_line_runs(docs.select("doc_id", "text"), min_words), "line-runs")
-    place = F.struct("doc_id", "text_key", "first")
-    repeated = (
-        runs.groupBy(F.col("run_id").alias("name"))
-        .agg(F.count("*").alias("n"), F.min(place).alias("earliest"))
-        .where("n > 1")
-        .drop("n")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    owner = F.struct("doc_id")  # unlike the bare id, a struct counts null as the least
+    long_enough = texts.where(F.length("text") >= 2 * min_words - 1)
+    distinct = (
+        long_enough.groupBy(F.col("text_key").alias("key"))
+        .agg(F.min(owner).alias("owner"), (F.min(owner) != F.max(owner)).alias("copied"))
+        .select("key", F.col("owner.doc_id").alias("owner"), "copied")
     )
-    removed = (
-        runs.join(repeated, F.col("run_id") == F.col("name"))
-        .where(place > F.col("earliest"))
-        .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.explode(F.sequence("first", "last")).alias("place"))
-        .groupBy("id", "key")
-        .agg(F.collect_set("place").alias("places"))
+    distinct = save(with_positions(distinct, [F.col("owner"), F.col("key")], "text_no"), "distinct-texts")
+    spans = _repeated_spans(long_enough, distinct, min_words)
+    edits = save(
+        distinct.join(spans, F.col("text_no") == F.col("span_no"), "left")
+        .where(F.col("copied") | F.col("begins").isNotNull())
+        .select("key", "owner", "begins", "ends"),
+        "edits",
     )
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    same = (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
-    has_word = lambda line: line.rlike(WORD)
-    lines = F.split("text", "\n")
-    dropped = lambda line, at: F.array_contains("places", at) & has_word(line)
-    left = F.filter(lines, lambda line, at: ~dropped(line, at))
-    return texts.join(removed, same, "left").select(
-        "doc_id",
-        F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-        F.when(F.col("places").isNull(), 0).otherwise(F.size(lines) - F.size(left)).alias("removed_lines"),
+    pieces = F.when(F.col("key").isNotNull(), F.regexp_extract_all("text", F.lit(PIECE), F.lit(0)))
+    size = F.size("pieces")
+    # A later copy of a whole text is one span, if it is long enough.
+    later_copy = ~F.col("doc_id").eqNullSafe(F.col("owner"))
+    none = F.array().cast("array<int>")
+    spanned = lambda own, all_of_it: F.when(later_copy, F.when(size >= min_words, F.array(all_of_it)).otherwise(none)).otherwise(
+        F.coalesce(own, none)
+    )
+    kept = F.zip_with(
+        F.concat(F.array(F.lit(0)), "ends"),
+        F.concat("begins", F.array(size)),
+        lambda start, end: F.array_join(F.slice("pieces", start + 1, end - start), ""),
+    )
+    removed = F.aggregate(F.zip_with("begins", "ends", lambda b, e: e - b), F.lit(0), lambda total, n: total + n)
+    changed = F.col("key").isNotNull() & (F.size("begins") > 0)
+    return (
+        texts.join(edits, F.col("text_key") == F.col("key"), "left")
+        .withColumn("pieces", pieces)
+        .withColumns({"begins": spanned(F.col("begins"), F.lit(0)), "ends": spanned(F.col("ends"), size)})
+        .select(
+            "doc_id",
+            F.when(changed, F.array_join(kept, "")).otherwise(F.col("text")).alias("text"),
+            F.when(changed, removed).otherwise(0).alias("removed_words"),
+        )
     )

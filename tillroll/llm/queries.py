@@ -102,5 +102,5 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the runs of lines of 50 words or more that an earlier one has."""
+    """All documents without the runs of 50 words or more that an earlier place has."""
     return line_dedup.delete_repeated_runs(read_table(spark, folder, "documents"))
