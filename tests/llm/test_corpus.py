@@ -154,3 +154,11 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
         hits += len(set(best) & set(got[q]))
     assert set(got) == set(range(0, 2000, 50))
     assert hits >= 0.9 * 5 * 40
+
+
+def test_neighbours_of_small_tables_are_all_other_vectors(spark):
+    axes = [[float(sign * (i == axis)) for i in range(8)] for axis in range(2) for sign in (1, -1)]
+    table = spark.createDataFrame(list(enumerate(axes)), "vec_id int, embedding array<double>")
+    got = [tuple(r) for r in nearest_neighbours(table, F.lit(True)).orderBy("query_id", "rank").collect()]
+    others = {0: [2, 3, 1], 1: [2, 3, 0], 2: [0, 1, 3], 3: [0, 1, 2]}
+    assert got == [(q, n + 1, v, (0.0, 0.0, -1.0)[n]) for q in others for n, v in enumerate(others[q])]

@@ -95,7 +95,8 @@ def nearest_neighbours(
     Bucket by bucket, the vectors found are ranked by their exact cosine in
     double precision, and the best of all buckets are merged. Ties go to the
     smaller id; the query's own row is left out. Buckets of more than
-    BUCKET_VECTORS vectors are dealt over several tasks.
+    BUCKET_VECTORS vectors are dealt over several tasks. Queries that find
+    fewer than ``k`` vectors this way are compared with all vectors.
 
     Equal vectors are entered once, with their ``k`` + 1 smallest ids: no
     other of their ids can be in an answer. Vectors that are null, zero or
@@ -168,20 +169,37 @@ def nearest_neighbours(
         .join(parts, ["table", "bucket"])
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
-    key = ["table", "bucket", "part"]
-    found = (
-        visits.groupBy(*key)
-        .cogroup(index.groupBy(*key))
-        .applyInArrow(best_of_bucket, "query_id long, name long, score double")
-        .groupBy("query_id", "name")
-        .agg(F.max("score").alias("score"))
-    )
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "name")
-    short = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
-    answers = short.join(members.select("name", F.explode("ids").alias("vec_id")), "name").where("vec_id <> query_id")
-    final = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        answers.withColumn("rank", F.row_number().over(final))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+
+    def ranked(asking: DataFrame, there: DataFrame, key: list[str]) -> DataFrame:
+        """The ``k`` best answers to each query among the vectors that share a ``key`` with it."""
+        found = (
+            asking.groupBy(*key)
+            .cogroup(there.groupBy(*key))
+            .applyInArrow(best_of_bucket, "query_id long, name long, score double")
+            .groupBy("query_id", "name")
+            .agg(F.max("score").alias("score"))
+        )
+        nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "name")
+        short = found.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
+        answers = short.join(members.select("name", F.explode("ids").alias("vec_id")), "name").where("vec_id <> query_id")
+        final = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (
+            answers.withColumn("rank", F.row_number().over(final))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score")
+        )
+
+    probed = save(ranked(visits, index, ["table", "bucket", "part"]), "probed-neighbours")
+    answered = probed.where(F.col("rank") == k).select("query_id")
+    queries = rows.where("asks").select(F.col("vec_id").alias("name"), "vector")
+    unfilled = save(queries.join(answered, F.col("name") == F.col("query_id"), "left_anti"), "unfilled-queries")
+    n_unfilled = unfilled.count()
+    if not n_unfilled:
+        return probed
+    # Every block of these queries meets every block of vectors.
+    blocks, parts_of_all = (-(-n // BUCKET_VECTORS) for n in (n_unfilled, members.count()))
+    block_of = lambda n: F.pmod(F.xxhash64("name"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    asking = unfilled.withColumn("block", block_of(blocks)).withColumn("part", every(parts_of_all))
+    there = members.select("name", "vector").withColumn("part", block_of(parts_of_all)).withColumn("block", every(blocks))
+    return probed.join(answered, "query_id", "left_semi").unionByName(ranked(asking, there, ["block", "part"]))
