@@ -6,6 +6,7 @@ Each function takes ``(spark, folder)``, where the folder holds the tables as
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.catalog import read_table
 from tillroll.llm import exact_dedup, jaccard_join, line_dedup, mixing, nearest, packing
-from tillroll.llm import pseudonyms, sharding, toxicity, url_filter
+from tillroll.llm import periodic_runs, pseudonyms, sharding, simhash, toxicity, url_filter, vector_codes
 from tillroll.llm.staging import save
 
 #: Verdicts on hosts with all their subdomains and the starts of paths there.
@@ -104,3 +105,40 @@ def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the runs of 50 words or more that an earlier place has."""
     return line_dedup.delete_repeated_runs(read_table(spark, folder, "documents"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and its group of documents that differ in 4 bits or fewer."""
+    return simhash.simhash_groups(read_table(spark, folder, "documents"), words=4, radius=4)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """For each document the number of its periodic runs, the longest one, and digests of all runs and of the text left.
+
+    Ties for the longest run go to the smallest start, then the smallest period.
+    """
+    runs = periodic_runs.find_periodic_runs(docs)
+    by_length = F.array_sort(
+        F.transform("runs", lambda r: F.struct((-r.length).alias("less"), r.start, r.period, r.length))
+    )
+    line = lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))
+    return runs.withColumn("longest", F.get(by_length, F.lit(0))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code and error, the error of its label, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    of_label = codes.groupBy(F.col("row.label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(of_label, F.col("row.label").eqNullSafe(F.col("of_label"))).select(
+        "row.vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
