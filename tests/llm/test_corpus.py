@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -135,6 +136,43 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (got[3].text, got[4].text, got[5].text) == (None, "", rows[4][1])
 
 
+def _brute_permuted(value, high, low, key):
+    a, b = divmod(value, low)
+    for step in range(1, 9):
+        mixed = int(hashlib.sha256(f"{key}|{high}|{low}|{step}|{b}".encode()).hexdigest()[:15], 16)
+        a, b, high, low = b, (a + mixed) % high, low, high
+    return a * low + b
+
+
+def _with_check_digit(payload):
+    doubled = [int(d) * (2 - i % 2) for i, d in enumerate(reversed(payload))]
+    return payload + str(-sum(d // 10 + d % 10 for d in doubled) % 10)
+
+
+def test_long_numbers_keep_distinct_pseudonyms(spark):
+    # All numbers are made up for the test.
+    rng = random.Random(4)
+    payloads = [str(rng.randrange(10 ** (n - 2), 10 ** (n - 1))) for n in range(13, 20) for _ in range(150)]
+    rows = [(i, f"no {_with_check_digit(p)}.") for i, p in enumerate(payloads)]
+    got = {r.doc_id: r.text for r in pseudonymise(spark.createDataFrame(rows, "doc_id int, text string"), "k").collect()}
+    for i, payload in enumerate(payloads):
+        low = len(payload) // 2
+        new = _brute_permuted(int(payload), 10 ** (len(payload) - low), 10**low, "k")
+        assert got[i] == f"no {_with_check_digit(str(new).zfill(len(payload)))}."
+    assert len(set(got.values())) == len(set(payloads))
+
+
+def test_pseudonyms_of_odd_texts(spark):
+    texts = ["a@b" + ".b" * 20_000, "1." * 30_000, "x" * 300_000, "10.0.0.1", "10.0.0.1", "10.0.0.1.1"]
+    rows = [(i % 5, t, 7, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, replaced int, found string")
+    got = sorted(pseudonymise(docs, "k").collect(), key=lambda r: (r.doc_id, r.text))
+    new = ".".join(str(_brute_permuted(10 * 2**24 + 1, 2**16, 2**16, "k") >> s & 255) for s in (24, 16, 8, 0))
+    assert [r.text for r in got if r.doc_id in (3, 4)] == [new, new]
+    assert sorted(r.replaced for r in got) == [0, 0, 0, 1, 1, 1]
+    assert pseudonymise(docs.limit(0), "k").count() == 0
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     rng = random.Random(5)
     centres = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(40)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
+EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]+)++"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 PHONE = r"(?<!\d)(?:\+\d{1,3}[ -]?)?(?:\(\d{3}\) ?|\d{3}[-.])\d{3}[-.]\d{4}(?!\d)"
@@ -18,9 +18,9 @@ PERSONAL = "|".join([EMAIL, ADDRESS, DATE, PHONE, SOCIAL, CARD])
 
 def permuted(value: Column, high: Column, low: Column, key: str) -> Column:
     """A keyed permutation of the numbers from 0 to ``high`` * ``low`` - 1, as a Feistel network."""
+    value, high, low = (c.cast("long") for c in (value, high, low))  # doubles would lose digits above 2**53
     start = F.struct(
-        F.floor(value / low).cast("long").alias("a"), F.pmod(value, low).cast("long").alias("b"),
-        high.cast("long").alias("m"), low.cast("long").alias("n"),
+        F.call_function("div", value, low).alias("a"), F.pmod(value, low).alias("b"), high.alias("m"), low.alias("n")
     )
 
     def turn(state: Column, step: Column) -> Column:
@@ -95,6 +95,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     documents, however they are spaced, and different values different ones.
     An email address has no such format and becomes a keyed name.
 
+    Who has the key can undo the numbers. It is part of the query's plan, which
+    Spark writes to its event log: keep that log as safe as the key, or hide the
+    key there with ``spark.redaction.string.regex``.
+
     Returns doc_id, text and replaced, the number of replacements. Null texts
     stay null with 0 replacements. Invalid numbers and impossible dates stay.
     """

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,9 +98,13 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: str = "change-me") -> DataFrame:
-    """All documents with personal numbers and dates under pseudonyms; set a secret ``key`` of your own."""
-    return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key)
+def pseudonymised_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents with personal numbers and dates under pseudonyms.
+
+    Without a ``key``, a random one is drawn: pseudonyms then link the
+    documents of this run, but not those of another.
+    """
+    return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key or secrets.token_hex(16))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
