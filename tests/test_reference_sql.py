@@ -10,7 +10,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
-from tillroll.plans import clicks, jobs, lines, reports
+from tillroll.plans import analysis, clicks, jobs, lines, reports
 
 CASES = {
     "daily_country": (lines.daily_country, lines.DAILY_COUNTRY_SQL),
@@ -68,6 +68,10 @@ CASES = {
     "retail_batch_run": (jobs.retail_batch, jobs.RETAIL_BATCH_RUN_SQL),
     "parquet_single_file_sink": (jobs.parquet_single_file_sink, jobs.CURATED_ROWS_SQL),
     "zone_publish": (jobs.zone_publish, jobs.ZONE_ROWS_SQL),
+    "daily_clickstream_job": (jobs.daily_clickstream, jobs.DAILY_CLICKSTREAM_SQL),
+    "frequently_bought_together": (analysis.frequently_bought_together, analysis.FREQUENTLY_BOUGHT_TOGETHER_SQL),
+    "customer_retention": (analysis.customer_retention, analysis.CUSTOMER_RETENTION_SQL),
+    "late_line_restatements": (analysis.late_line_restatements, analysis.LATE_LINE_RESTATEMENTS_SQL),
     "date_partitioned_landing": (jobs.date_partitioned_landing, jobs.LANDED_RANGE_SQL),
 }
 

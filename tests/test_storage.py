@@ -19,12 +19,10 @@ from tillroll.schemas import SOURCE_COLUMNS
 from tillroll.sources import files, workbook
 
 ODD_TEXT = [
-    ("536365", "85123A", 'WHITE "HANGING" HEART, T-LIGHT', " 6 ", "01/12/2010 08:26", "2.55",
-     "17850.0", "United Kingdom"),
-    ("536365", "85123A", 'WHITE "HANGING" HEART, T-LIGHT', " 6 ", "01/12/2010 08:26", "2.55",
-     "17850.0", "United Kingdom"),
-    ("C536379", "D", "Discount ", "-1", "2010-12-01 09:41:00", "27.50", None, "Côte d’Ivoire"),
-    ("007", "POST", None, "abc", "31/02/2010 10:00", "free", "7", " France"),
+    ("700001", "MUG-7", 'BLUE "SPECKLED" MUG, LARGE', " 4 ", "09/11/2023 07:15", "3.20", "40001.0", "United Kingdom"),
+    ("700001", "MUG-7", 'BLUE "SPECKLED" MUG, LARGE', " 4 ", "09/11/2023 07:15", "3.20", "40001.0", "United Kingdom"),
+    ("C700002", "VOUCHER", "Goodwill ", "-1", "2023-11-09 08:30:00", "12.00", None, "Côte d’Ivoire"),
+    ("007", "SHIP", None, "abc", "31/02/2023 10:00", "free", "7", " France"),
 ]
 
 
@@ -157,6 +155,27 @@ def test_zip_workbooks_first_member_first_sheet(spark, scratch_dir):
     ]
 
 
+def test_date_cells_of_workbooks():
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    formats = ["yyyy-mm-dd", '0.0" days"', "[Red]0;[Blue]-0", "[h]:mm", "General"]
+    styles = f"<styleSheet {main}><numFmts>" + "".join(
+        f'<numFmt numFmtId="{170 + n}" formatCode="{code.replace(chr(34), "&quot;")}"/>' for n, code in enumerate(formats)
+    ) + '</numFmts><cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
+    styles += "".join(f'<xf numFmtId="{170 + n}"/>' for n in range(5)) + "</cellXfs></styleSheet>"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as book:
+        book.writestr("xl/styles.xml", styles)
+        book.writestr("xl/workbook.xml", f'<workbook {main}><workbookPr date1904="1"/></workbook>')
+    with zipfile.ZipFile(buf) as book:
+        assert workbook._date_styles(book) == {"1", "2", "5"}
+        first = workbook._first_day(book)
+    assert workbook.date_text("0.5", first) == "1904-01-01 12:00:00"
+    since_1900 = dt.datetime(1899, 12, 30)
+    for number, text in {"45356.588194444441": "2024-03-05 14:07:00", "1": "1900-01-01 00:00:00", "61": "1900-03-01 00:00:00",
+                         "45356.999999999": "2024-03-06 00:00:00", "-1": "-1", "1e9": "1e9"}.items():
+        assert workbook.date_text(number, since_1900) == text
+
+
 def test_zip_without_workbook_fails_naming_it(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "bad")
     os.makedirs(folder)

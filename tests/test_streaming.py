@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregate import daily_country
@@ -79,6 +80,43 @@ def test_replayed_batch_changes_nothing(spark, scratch_dir):
     assert _rows(incremental.read_output(spark, out)) == before
 
 
+def test_readers_see_whole_updates_only(spark, scratch_dir, monkeypatch):
+    store, out = (os.path.join(scratch_dir, p) for p in ("store", "out"))
+    batches = [spark.createDataFrame(rows, LANDED_SCHEMA) for rows in (FILE_1, FILE_2)]
+    assert incremental.read_output(spark, out).count() == 0
+    incremental.process_batch(batches[0], 0, store, out)
+    early = incremental.read_output(spark, out)
+    before = _rows(early)
+
+    def crash(*_):
+        raise RuntimeError("made-up failure")
+
+    # The second update fails when its rows are written, but not yet in the index.
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "createDataFrame", crash)
+        with pytest.raises(RuntimeError):
+            incremental.process_batch(batches[1], 1, store, out)
+    assert os.path.isdir(os.path.join(out, "months", "version=1"))
+    assert _rows(incremental.read_output(spark, out)) == before
+    incremental.process_batch(batches[1], 1, store, out)
+    both = spark.createDataFrame(FILE_1 + FILE_2, LANDED_SCHEMA)
+    assert _rows(incremental.read_output(spark, out)) == _rows(daily_country(both))
+    assert _rows(early) == before  # also for those who began to read earlier
+
+
+def test_deliveries_are_told_apart_within_and_across_batches(spark, scratch_dir):
+    at, store, out = (os.path.join(scratch_dir, p) for p in ("land", "store", "out"))
+    files = [[_line(str(n), 1.0, 1.0, "UK", D1, 1.0, f"f{n}")] * 2 for n in range(8)]
+    land = lambda rows: spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(at)
+    places = (at, store, out, os.path.join(scratch_dir, "ck"))
+    for n in range(0, 8, 2):
+        for rows in (files[n], files[n + 1], files[n], files[0]):  # two files, one of them twice, and the first again
+            land(rows)
+        incremental.start(spark, *places, compact_after=2).awaitTermination()
+        [row] = incremental.read_output(spark, out).collect()
+        assert (row.order_count, row.line_count) == (n + 2, 2 * (n + 2))
+
+
 def test_compaction_keeps_totals_and_bounds_live_folders(spark, scratch_dir):
     at, store, out = (os.path.join(scratch_dir, p) for p in ("land", "store", "out"))
     # Made-up batches: invoice 100 gains a line on D1 in every batch, so its

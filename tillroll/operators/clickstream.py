@@ -32,6 +32,7 @@ from tillroll.functions import (
     safe_sum,
     signed_percent_text,
 )
+from tillroll.operators.normalize import MissingColumnsError
 
 SESSION_GAP_MINUTES = 30
 WINDOW_HOURS = 24
@@ -252,6 +253,25 @@ def daily_purchase_revenue(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_clickstream(events: DataFrame) -> DataFrame:
+    """Sessions, views, purchases and revenue of each calendar day that has an event.
+
+    A session counts on the day of its first event, also when it runs past
+    midnight. Each event counts once, as first received, so later deliveries
+    change nothing.
+    """
+    missing = [c for c in METRIC_COLUMNS if c not in events.columns]
+    if missing:
+        raise MissingColumnsError(missing, "web events")
+    flagged = flag_session_starts(distinct_events(events.select(*METRIC_COLUMNS)))
+    return flagged.groupBy(F.to_date("event_ts").alias("day")).agg(
+        F.count_if("session_start").alias("sessions"),
+        count_where(_is_type(VIEW)).alias("views"),
+        count_where(_is_type(PURCHASE)).alias("purchases"),
+        safe_sum(F.when(_is_type(PURCHASE), F.col("value"))).alias("revenue"),
+    )
+
+
 def _calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
 

@@ -170,6 +170,39 @@ def quality_snapshot(df: DataFrame) -> DataFrame:
     )
 
 
+#: The dashboard's charts with the columns that each one draws.
+CHART_COLUMNS = {
+    "top countries": ["country", "total_revenue"],
+    "revenue trend": ["invoice_date", "total_revenue"],
+}
+
+
+def undrawable_charts(df: DataFrame) -> dict[str, list[str]]:
+    """Charts that can't be drawn from ``df``, each with the columns it lacks."""
+    lacking = {chart: [c for c in needed if c not in df.columns] for chart, needed in CHART_COLUMNS.items()}
+    return {chart: columns for chart, columns in lacking.items() if columns}
+
+
+def dashboard_summary(df: DataFrame) -> DataFrame:
+    """The KPIs and the quality panel in one row, from one pass over the rows.
+
+    The rows may come from any query. Where a column is absent, its sum is 0
+    and its quality count NULL.
+    """
+    summed = df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        _countries_expr(df).alias("countries"),
+        _orders_sum(df).alias("orders"),
+        _revenue_sum(df).alias("revenue"),
+        _null_country(df).alias("null_country"),
+        _null_date(df).alias("null_date"),
+        _negative_revenue(df).alias("negative_revenue"),
+        _duplicate_keys(df).alias("duplicate_keys"),
+    )
+    average = safe_ratio("revenue", "orders").alias("avg_order_value")
+    return summed.select(*summed.columns[:4], average, *summed.columns[4:])
+
+
 def distinct_countries(df: DataFrame) -> DataFrame:
     """Distinct non-NULL countries with their 1-based code-point order position."""
     countries = df.select("country").where(F.col("country").isNotNull()).distinct()
@@ -279,6 +312,7 @@ __all__ = [
     "conform_curated",
     "country_count",
     "curated_date",
+    "dashboard_summary",
     "daily_revenue_trend",
     "default_countries",
     "distinct_countries",
@@ -297,5 +331,6 @@ __all__ = [
     "sort_by_date",
     "sorted_preview",
     "top_countries",
+    "undrawable_charts",
     "with_curated_date",
 ]

@@ -20,11 +20,11 @@ from tillroll.schemas import REQUIRED_LINE_COLUMNS, SOURCE_HEADER_NAMES
 
 
 class MissingColumnsError(ValueError):
-    """Raised when invoice lines lack columns the aggregate needs."""
+    """Raised when a table lacks columns that a job needs."""
 
-    def __init__(self, missing: list[str]):
+    def __init__(self, missing: list[str], table: str = "invoice lines"):
         self.missing = list(missing)
-        super().__init__(f"invoice lines lack these columns: {', '.join(self.missing)}")
+        super().__init__(f"{table} lack these columns: {', '.join(self.missing)}")
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:

@@ -70,6 +70,14 @@ FROM (SELECT *, LAG(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, even
       FROM ({_TYPED}) WHERE user_id IS NOT NULL)
 """
 
+DAILY_CLICKSTREAM_SQL = f"""
+WITH starts AS (SELECT CAST(event_ts AS DATE) AS day, COUNT(*) AS sessions FROM ({_STARTS}) WHERE session_start GROUP BY 1)
+SELECT CAST(event_ts AS DATE) AS day, COALESCE(ANY_VALUE(sessions), 0) AS sessions,
+       COUNT(*) FILTER (WHERE kind = 'view') AS views, COUNT(*) FILTER (WHERE kind = 'purchase') AS purchases,
+       COALESCE(SUM(value) FILTER (WHERE kind = 'purchase'), 0.0) AS revenue
+FROM ({_TYPED}) LEFT JOIN starts ON day = CAST(event_ts AS DATE) GROUP BY 1
+"""
+
 SESSIONS_24H_SQL = f"SELECT COUNT(*) FILTER (WHERE session_start AND {_CURRENT}) AS sessions FROM ({_STARTS})"
 
 PAGE_VIEWS_SQL = f"SELECT COUNT(*) FILTER (WHERE kind = 'view' AND {_CURRENT}) AS views FROM ({_TYPED})"

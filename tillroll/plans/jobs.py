@@ -15,17 +15,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import read_table, work_dir
-from tillroll.operators import filters, warehouse, zones
+from tillroll.operators import clickstream, filters, warehouse, zones
 from tillroll.operators.aggregate import daily_country
 from tillroll.operators.normalize import normalize_lines, prepare_lines
-from tillroll.plans import lines
+from tillroll.plans import clicks, lines
 from tillroll.schemas import NORMALIZED_COLUMNS, NORMALIZED_SCHEMA
-from tillroll.sources import files
+from tillroll.sources import files, workbook
 
 log = logging.getLogger(__name__)
 
 LANDING_RANGE = (dt.date(2024, 11, 1), dt.date(2024, 11, 30))
 
+DAILY_TABLE = f"{warehouse.DEFAULT_SCHEMA}.daily_clickstream"
+
 TYPED_CSV_OPTIONS = {
     **files.CSV_READ_OPTIONS,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -49,6 +51,27 @@ def normalize_extract_job(extract: DataFrame, out: str) -> int:
     return rows
 
 
+def workbook_ingest_job(spark: SparkSession, archives: str, out: str) -> int:
+    """Normalize the invoice lines of workbooks in ZIP archives and save them as one UTF-8 CSV dataset.
+
+    Date and number cells keep their values, so nothing depends on how a
+    workbook shows them. An archive without a workbook fails the job with an
+    error that names it. Returns the number of rows written.
+    """
+    return normalize_extract_job(workbook.read_zip_workbooks(spark, archives), out)
+
+
+def daily_clickstream_job(events: DataFrame, out: str, table: str = DAILY_TABLE, table_location: str | None = None) -> DataFrame:
+    """Sum up web events per day, replace the Parquet at ``out`` and load it into ``table``.
+
+    Missing columns fail the job before any row is read. A rerun replaces
+    both outputs. Returns the table.
+    """
+    rows = files.overwrite_parquet(clickstream.daily_clickstream(events), out)
+    log.info("wrote %d days of clickstream to %s", rows, out)
+    return warehouse.replace_load(events.sparkSession, out, table, table_location)
+
+
 def daily_country_job(lines: DataFrame, out: str) -> int:
     """Clean normalized lines, aggregate per country and day, replace the Parquet at ``out``.
 
@@ -102,6 +125,12 @@ def retail_batch(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_clickstream(spark: SparkSession, root: str) -> DataFrame:
+    """The daily clickstream table, with its files under a fresh working folder."""
+    at = work_dir(spark, "daily-clickstream")
+    return daily_clickstream_job(read_table(spark, root, "web_events"), f"{at}/days", table_location=f"{at}/table")
+
+
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Invoice lines written as CSV and read back as text."""
     lines = read_table(spark, root, "invoice_lines")
@@ -165,6 +194,8 @@ WHERE invoice_date BETWEEN DATE '{LANDING_RANGE[0]}' AND DATE '{LANDING_RANGE[1]
 
 NORMALIZE_EXTRACT_JOB_SQL = lines.NORMALIZE_LINES_SQL
 
+DAILY_CLICKSTREAM_SQL = clicks.DAILY_CLICKSTREAM_SQL
+
 RETAIL_BATCH_RUN_SQL = f"""
 SELECT country, invoice_date, SUM(line_revenue) AS total_revenue,
        COUNT(DISTINCT invoice_no) AS order_count, COUNT(*) AS line_count

@@ -5,11 +5,14 @@ and decoded in ``mapInPandas``: work is parallel across archives. Inside
 an archive the first member whose name ends in ``.xlsx`` (any case) is
 opened, and the first sheet of that workbook is streamed with
 ``iterparse``, so a sheet is never held as a tree. Cells come back as text
-(shared and inline strings, numbers as written); a blank cell is NULL.
+(shared and inline strings, numbers as written); a blank cell is NULL. A
+number whose style is a date format is a date: it comes back as
+``YYYY-MM-DD HH:MM:SS``, exact to the second.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
 import re
@@ -32,6 +35,14 @@ BATCH_ROWS = 10_000
 _CELL_REF = re.compile(r"^([A-Z]+)")
 
 
+# Built-in number formats that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# What a format code shows as it is: quoted text, escaped characters, conditions and colours.
+_LITERAL = re.compile(r'"[^"]*"|\\.|\[(?!h+\]|m+\]|s+\])[^\]]*\]|_.|\*.', re.IGNORECASE)
+# Whole days from the first day of the date system to the last one a workbook can hold.
+_LAST_DAY = 2_958_465
+
+
 class MissingWorkbookError(ValueError):
     """Raised when an archive holds no ``.xlsx`` member."""
 
@@ -79,6 +90,45 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return strings
 
 
+def _date_styles(book: zipfile.ZipFile) -> set[str]:
+    """Cell styles, by their number as text, that show a number as a date or time."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    formats = set(map(str, _DATE_FORMATS))
+    styles: list[str | None] = []
+    with book.open("xl/styles.xml") as f:
+        for _, elem in iterparse(f):
+            if elem.tag == _q(MAIN_NS, "numFmt"):
+                shown = _LITERAL.sub("", elem.get("formatCode") or "").lower()
+                change = formats.add if re.search("[ymdhs]", shown) else formats.discard
+                change(elem.get("numFmtId"))
+            elif elem.tag == _q(MAIN_NS, "cellXfs"):
+                styles = [xf.get("numFmtId") for xf in elem.iter(_q(MAIN_NS, "xf"))]
+    return {str(n) for n, number_format in enumerate(styles) if number_format in formats}
+
+
+def _first_day(book: zipfile.ZipFile) -> dt.datetime:
+    """Day 0 of the workbook's dates, which count from 1900 or 1904."""
+    with book.open("xl/workbook.xml") as f:
+        for _, elem in iterparse(f):
+            if elem.tag == _q(MAIN_NS, "workbookPr") and elem.get("date1904") in ("1", "true"):
+                return dt.datetime(1904, 1, 1)
+    return dt.datetime(1899, 12, 30)
+
+
+def date_text(number: str, first_day: dt.datetime) -> str:
+    """A date cell's number of days as date and time, rounded to the second.
+
+    Numbers that are no date of the workbook's calendar stay as they are.
+    """
+    days = float(number)
+    if not 0 <= days <= _LAST_DAY:
+        return number
+    if days < 60 and first_day.year == 1899:
+        days += 1  # the calendar from 1900 has a 29 February 1900, as day 60
+    return str(first_day + dt.timedelta(seconds=round(days * 86_400)))
+
+
 def _column_index(ref: str | None, fallback: int) -> int:
     if not ref:
         return fallback
@@ -91,7 +141,7 @@ def _column_index(ref: str | None, fallback: int) -> int:
     return index - 1
 
 
-def _cell_text(cell, strings: list[str]) -> str | None:
+def _cell_text(cell, strings: list[str], date_styles: set[str], first_day: dt.datetime) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
         node = cell.find(_q(MAIN_NS, "is"))
@@ -103,12 +153,15 @@ def _cell_text(cell, strings: list[str]) -> str | None:
         return None
     if kind == "s":
         return strings[int(value.text)]
-    return value.text
+    if kind in (None, "n") and cell.get("s") in date_styles:
+        return date_text(value.text, first_day)
+    return value.text.replace("T", " ") if kind == "d" else value.text
 
 
 def sheet_rows(book: zipfile.ZipFile) -> Iterator[list[str | None]]:
     """Rows of the workbook's first sheet as lists of cell text."""
     strings = _shared_strings(book)
+    dates = _date_styles(book), _first_day(book)
     with book.open(_first_sheet_path(book)) as f:
         for _, elem in iterparse(f):
             if elem.tag != _q(MAIN_NS, "row"):
@@ -118,7 +171,7 @@ def sheet_rows(book: zipfile.ZipFile) -> Iterator[list[str | None]]:
                 idx = _column_index(cell.get("r"), pos)
                 while len(row) <= idx:
                     row.append(None)
-                text = _cell_text(cell, strings)
+                text = _cell_text(cell, strings, *dates)
                 row[idx] = text if text != "" else None
             elem.clear()
             yield row
