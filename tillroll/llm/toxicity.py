@@ -82,11 +82,22 @@ def word_scores(words: list[bytes], machine: np.ndarray) -> np.ndarray:
 
 def _kernels(words: list[bytes], marks: list[bytes]) -> np.ndarray:
     """The kernel of each word with each landmark."""
-    owner, feature, weight = _subsequences(words)
-    columns = [
-        np.bincount(owner, weight * _expansion([m], np.ones(1))[feature], minlength=len(words)) for m in marks
-    ]
-    return np.stack(columns, axis=1)
+    owner, feature, weight = _subsequences(marks)
+    used, row = np.unique(feature, return_inverse=True)
+    table = np.zeros((len(used), len(marks)), np.float32)
+    np.add.at(table, (row, owner), weight)
+    place = np.full(2**_FEATURE_BITS, -1)
+    place[used] = np.arange(len(used))
+    out = np.zeros((len(words), len(marks)), np.float32)
+    for at in range(0, len(words), 500):
+        owner, feature, weight = _subsequences(words[at : at + 500])
+        shared = np.flatnonzero(place[feature] >= 0)
+        if len(shared):
+            shared = shared[np.argsort(owner[shared], kind="stable")]
+            starts = np.flatnonzero(np.append(True, np.diff(owner[shared]) > 0))
+            products = table[place[feature[shared]]] * weight[shared, None].astype(np.float32)
+            out[at + owner[shared[starts]]] = np.add.reduceat(products, starts, axis=0)
+    return out
 
 
 def _expansion(words: list[bytes], factors: np.ndarray) -> np.ndarray:
@@ -100,49 +111,46 @@ def _svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: float) -> tu
 
     Each row of ``x`` was seen ``toxic`` times under label 1 and ``clean`` times under label 0.
     """
-    x = np.hstack([x, np.ones((len(x), 1))])
-    ridge = np.diag([*np.ones(x.shape[1] - 1), 1e-3])
-    w = np.zeros(x.shape[1])
+    n = x.shape[1]
+    ridge = np.diag([*np.ones(n), 1e-3])
+    w = np.zeros(n + 1)
     for _ in range(30):
-        margin = x @ w
+        margin = x @ w[:-1].astype(np.float32) + w[-1]
         up, down = toxic * (margin < 1), clean * (margin > -1)
-        hessian = ridge + cost * (x.T * (up + down)) @ x
-        step = np.linalg.solve(hessian, cost * x.T @ (up - down)) - w
+        hessian, gradient = ridge.copy(), np.zeros(n + 1)
+        inside = np.flatnonzero(up + down)  # rows that are far on their right side have no say
+        for at in range(0, len(inside), 5_000):
+            rows = inside[at : at + 5_000]
+            part = np.hstack([x[rows], np.ones((len(rows), 1))])
+            hessian += cost * (part.T * (up + down)[rows]) @ part
+            gradient += cost * part.T @ (up - down)[rows]
+        step = np.linalg.solve(hessian, gradient) - w
         w = w + step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-5:
             break
     return w[:-1], w[-1]
 
 
 def train_word_machine(
-    counts: list[tuple[bytes, int, int]], landmarks: int, cost: float = 0.1, most_words: int = 20_000
+    words: list[bytes], toxic: np.ndarray, clean: np.ndarray, landmarks: int, cost: float
 ) -> tuple[np.ndarray, float]:
-    """Learn which words make a text toxic, from (word, toxic texts, clean texts).
-
-    A text's label is carried to all its words. Usual words then have both
-    labels, and only insults come from toxic texts alone. Kernels are
-    approximated from ``landmarks`` words (Nystroem): two thirds the most telling
-    of toxic texts, one third the most common of clean ones. The machine is trained on
-    the ``most_words`` most frequent words, then again with the words of clean
-    texts that it took for insults.
+    """Learn which words make a text toxic, from the numbers of toxic and clean texts that hold each.
+
+    Kernels are approximated from ``landmarks`` words (Nystroem): two thirds the most telling
+    of toxic texts, one third the most common of clean ones. The machine is
+    trained on all words.
     """
-    words = np.array([w for w, _, _ in counts], dtype=object)
-    toxic, clean = (np.array([c[i] for c in counts], dtype=float) for i in (1, 2))
     share = toxic.sum() / (toxic.sum() + clean.sum())
     telling = np.argsort(-(toxic - (toxic + clean) * share) / np.sqrt(toxic + clean + 1), kind="stable")
     usual = np.argsort(-clean, kind="stable")
-    used = np.union1d(telling[: most_words // 2], usual[: most_words // 2])
-    marks = list(dict.fromkeys(words[[*telling[: landmarks * 2 // 3], *usual[: landmarks // 3]]]))
+    marks = [words[n] for n in dict.fromkeys([*telling[: landmarks * 2 // 3], *usual[: landmarks // 3]])]
     values, vectors = np.linalg.eigh(_kernels(marks, marks) + 1e-6 * np.eye(len(marks)))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-6))
-    for last in (False, True):
-        w, bias = _svm(_kernels(list(words[used]), marks) @ whiten, toxic[used], clean[used], cost)
-        machine = _expansion(marks, whiten @ w)
-        if not last:
-            scores = np.where(clean > 0, word_scores(list(words), machine), -np.inf)
-            mistaken = np.argsort(-scores, kind="stable")[: most_words // 3]
-            used = np.union1d(used, mistaken[clean[mistaken] > 0])
-    return machine, float(bias)
+    x = _kernels(words, marks)
+    for at in range(0, len(x), 5_000):
+        x[at : at + 5_000] = x[at : at + 5_000] @ whiten
+    w, bias = _svm(x, toxic, clean, cost)
+    return _expansion(marks, whiten @ w), float(bias)
 
 
 @dataclass
@@ -154,14 +162,15 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def margins(self, texts: list[bytes], known: dict[bytes, float]) -> np.ndarray:
-        """The machine's output for each text's worst word; ``known`` keeps words' outputs."""
+    def worst_words(self, texts: list[bytes], known: dict[bytes, float]) -> list[tuple[float, bytes]]:
+        """Each text's most toxic word after the machine's output for it; ``known`` keeps words' outputs."""
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         words = [words_of(t) or [b""] for t in texts]
         new = list({w for own in words for w in own if w not in known})
         known.update(zip(new, word_scores(new, self.machine).tolist()))
-        return np.array([max(map(known.__getitem__, own)) for own in words]) + self.bias
+        worst = [max(own, key=lambda w: (known[w], w)) for own in words]
+        return [(known[w] + self.bias, w) for w in worst]
 
     def probability(self, margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -500, 500)))
@@ -181,12 +190,16 @@ def _fit_probability(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, flo
     return float(w[0]), float(w[1])
 
 
-def train_toxicity(texts: DataFrame, landmarks: int = 300, most_counts: int = 100_000) -> ToxicityModel:
+def train_toxicity(texts: DataFrame, landmarks: int = 300) -> ToxicityModel:
     """Train on ``texts`` (text, toxic 0 or 1), a sample that the caller keeps bounded.
 
-    Words are counted on the executors. The ``most_counts`` most frequent of
-    each label reach the driver, where the machine is trained. Without texts of
-    both labels, the model gives every text the share of toxic ones.
+    Words are counted on the executors. Their counts, bounded like the sample,
+    reach the driver, where the machine is trained. Without texts of both
+    labels, the model gives every text the share of toxic ones.
+
+    At first a toxic text's label is carried to all its words. Usual words then
+    have both labels, and only insults come from toxic texts alone. The machine
+    is trained again with each toxic text counted under its worst word only.
     """
     texts = texts.select(F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
     seen = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
@@ -208,12 +221,21 @@ def train_toxicity(texts: DataFrame, landmarks: int = 300, most_counts: int = 10
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    frequent = {
-        bytes(r.word): (r.toxic, r.clean)
-        for label in ("toxic", "clean")
-        for r in counts.orderBy(F.desc(label), "word").limit(most_counts).collect()
-    }
-    model = ToxicityModel(*train_word_machine([(w, *n) for w, n in frequent.items()], landmarks))
+    counted = counts.orderBy("word").toArrow()  # in a fixed order, so that reruns agree
+    toxic, clean = (counted.column(c).to_numpy().astype(float) for c in ("toxic", "clean"))
+    words = counted.column("word").to_pylist()
+    model = ToxicityModel(*train_word_machine(words, toxic, clean, landmarks, cost=0.1))
+
+    def pick(batches: Iterator[pa.RecordBatch], model: ToxicityModel = model) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, float] = {}
+        for batch in in_slices(batches):
+            found = model.worst_words([t or b"" for t in batch.column(0).to_pylist()], known)
+            yield pa.RecordBatch.from_arrays([pa.array([w for _, w in found], pa.binary())], ["word"])
+
+    worst = texts.where("toxic = 1").select("text").mapInArrow(pick, "word binary").groupBy("word").count()
+    times = {bytes(r.word): r["count"] for r in worst.collect()}
+    toxic = np.array([times.get(w, 0) for w in words], dtype=float)
+    model = ToxicityModel(*train_word_machine(words, toxic, clean, landmarks, cost=1.0))
     labelled = score_toxicity(texts, model).select("margin", "toxic").toPandas()
     model.slope, model.offset = _fit_probability(labelled.margin.to_numpy(), labelled.toxic.to_numpy())
     return model
@@ -223,14 +245,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace ``text`` by ``margin`` and ``score``, the probability that a text is toxic.
 
     Every word of the whole text is judged and the worst one counts. Other
-    columns are kept. Null and empty texts are scored as a word without letters.
+    columns are kept, but for earlier ones named like the new ones. Null and
+    empty texts are scored as a word without letters.
     """
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c.lower() not in ("text", "margin", "score")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
         for batch in in_slices(batches):
-            margins = model.margins([t or b"" for t in batch.column(len(others)).to_pylist()], known)
+            worst = model.worst_words([t or b"" for t in batch.column(len(others)).to_pylist()], known)
+            margins = np.array([margin for margin, _ in worst])
             found = [pa.array(margins), pa.array(model.probability(margins))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*others, "margin", "score"])
 
