@@ -89,14 +89,17 @@ def _kernels(words: list[bytes], marks: list[bytes]) -> np.ndarray:
     place = np.full(2**_FEATURE_BITS, -1)
     place[used] = np.arange(len(used))
     out = np.zeros((len(words), len(marks)), np.float32)
-    for at in range(0, len(words), 500):
-        owner, feature, weight = _subsequences(words[at : at + 500])
+    for at in range(0, len(words), 5_000):
+        owner, feature, weight = _subsequences(words[at : at + 5_000])
         shared = np.flatnonzero(place[feature] >= 0)
-        if len(shared):
-            shared = shared[np.argsort(owner[shared], kind="stable")]
-            starts = np.flatnonzero(np.append(True, np.diff(owner[shared]) > 0))
-            products = table[place[feature[shared]]] * weight[shared, None].astype(np.float32)
-            out[at + owner[shared[starts]]] = np.add.reduceat(products, starts, axis=0)
+        shared = shared[np.argsort(owner[shared], kind="stable")]
+        owner, row, weight = owner[shared], place[feature[shared]], weight[shared, None].astype(np.float32)
+        starts = np.flatnonzero(np.append(True, owner[1:] > owner[:-1])[: len(owner)])
+        for first in range(0, len(starts), 40):  # few words at a time stay in the processor's cache
+            some = starts[first : first + 41]
+            end = some[40] if len(some) > 40 else len(owner)
+            products = table[row[some[0] : end]] * weight[some[0] : end]
+            out[at + owner[some[:40]]] = np.add.reduceat(products, some[:40] - some[0], axis=0)
     return out
 
 
@@ -106,13 +109,18 @@ def _expansion(words: list[bytes], factors: np.ndarray) -> np.ndarray:
     return np.bincount(feature, weight * factors[owner], minlength=2**_FEATURE_BITS)
 
 
-def _svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """A linear machine under squared hinge loss, by Newton steps.
+def _svm(
+    x: np.ndarray, norm: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: float
+) -> tuple[np.ndarray, float]:
+    """A support vector machine under squared hinge loss, by Newton steps: a factor for each landmark, and the bias.
 
-    Each row of ``x`` was seen ``toxic`` times under label 1 and ``clean`` times under label 0.
+    ``x`` has the kernels of each word with the landmarks, ``norm`` those among
+    the landmarks. Each word was seen ``toxic`` times under label 1 and
+    ``clean`` times under label 0.
     """
     n = x.shape[1]
-    ridge = np.diag([*np.ones(n), 1e-3])
+    ridge = np.zeros((n + 1, n + 1))
+    ridge[:n, :n], ridge[n, n] = norm + 1e-6 * np.eye(n), 1e-3
     w = np.zeros(n + 1)
     for _ in range(30):
         margin = x @ w[:-1].astype(np.float32) + w[-1]
@@ -124,33 +132,18 @@ def _svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, cost: float) -> tu
             part = np.hstack([x[rows], np.ones((len(rows), 1))])
             hessian += cost * (part.T * (up + down)[rows]) @ part
             gradient += cost * part.T @ (up - down)[rows]
-        step = np.linalg.solve(hessian, gradient) - w
-        w = w + step
-        if np.abs(step).max() < 1e-5:
+        before, w = w, np.linalg.solve(hessian, gradient)
+        if np.abs(x @ (w - before)[:-1].astype(np.float32)).max() < 1e-3:
             break
-    return w[:-1], w[-1]
-
+    return w[:-1], float(w[-1])
 
-def train_word_machine(
-    words: list[bytes], toxic: np.ndarray, clean: np.ndarray, landmarks: int, cost: float
-) -> tuple[np.ndarray, float]:
-    """Learn which words make a text toxic, from the numbers of toxic and clean texts that hold each.
 
-    Kernels are approximated from ``landmarks`` words (Nystroem): two thirds the most telling
-    of toxic texts, one third the most common of clean ones. The machine is
-    trained on all words.
-    """
+def landmarks_of(words: list[bytes], toxic: np.ndarray, clean: np.ndarray, count: int) -> list[bytes]:
+    """Words to compare all others with: two thirds the most telling of toxic texts, one third the most common of clean ones."""
     share = toxic.sum() / (toxic.sum() + clean.sum())
     telling = np.argsort(-(toxic - (toxic + clean) * share) / np.sqrt(toxic + clean + 1), kind="stable")
     usual = np.argsort(-clean, kind="stable")
-    marks = [words[n] for n in dict.fromkeys([*telling[: landmarks * 2 // 3], *usual[: landmarks // 3]])]
-    values, vectors = np.linalg.eigh(_kernels(marks, marks) + 1e-6 * np.eye(len(marks)))
-    whiten = vectors / np.sqrt(np.maximum(values, 1e-6))
-    x = _kernels(words, marks)
-    for at in range(0, len(x), 5_000):
-        x[at : at + 5_000] = x[at : at + 5_000] @ whiten
-    w, bias = _svm(x, toxic, clean, cost)
-    return _expansion(marks, whiten @ w), float(bias)
+    return [words[n] for n in dict.fromkeys([*telling[: count * 2 // 3], *usual[: count // 3]])]
 
 
 @dataclass
@@ -193,9 +186,11 @@ def _fit_probability(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, flo
 def train_toxicity(texts: DataFrame, landmarks: int = 300) -> ToxicityModel:
     """Train on ``texts`` (text, toxic 0 or 1), a sample that the caller keeps bounded.
 
-    Words are counted on the executors. Their counts, bounded like the sample,
-    reach the driver, where the machine is trained. Without texts of both
-    labels, the model gives every text the share of toxic ones.
+    Words are compared by the kernel of their subsequences, approximated from
+    ``landmarks`` words (Nystroem). They are counted on the executors. All
+    their counts, bounded like the sample, reach the driver, where the machine
+    is trained. Without texts of both labels, the model gives every text the
+    share of toxic ones.
 
     At first a toxic text's label is carried to all its words. Usual words then
     have both labels, and only insults come from toxic texts alone. The machine
@@ -224,7 +219,14 @@ def train_toxicity(texts: DataFrame, landmarks: int = 300) -> ToxicityModel:
     counted = counts.orderBy("word").toArrow()  # in a fixed order, so that reruns agree
     toxic, clean = (counted.column(c).to_numpy().astype(float) for c in ("toxic", "clean"))
     words = counted.column("word").to_pylist()
-    model = ToxicityModel(*train_word_machine(words, toxic, clean, landmarks, cost=0.1))
+    marks = landmarks_of(words, toxic, clean, landmarks)
+    kernels, among_marks = _kernels(words, marks), _kernels(marks, marks)
+
+    def machine(toxic: np.ndarray, cost: float) -> ToxicityModel:
+        factors, bias = _svm(kernels, among_marks, toxic, clean, cost)
+        return ToxicityModel(_expansion(marks, factors), bias)
+
+    model = machine(toxic, cost=0.1)
 
     def pick(batches: Iterator[pa.RecordBatch], model: ToxicityModel = model) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
@@ -235,7 +237,7 @@ def train_toxicity(texts: DataFrame, landmarks: int = 300) -> ToxicityModel:
     worst = texts.where("toxic = 1").select("text").mapInArrow(pick, "word binary").groupBy("word").count()
     times = {bytes(r.word): r["count"] for r in worst.collect()}
     toxic = np.array([times.get(w, 0) for w in words], dtype=float)
-    model = ToxicityModel(*train_word_machine(words, toxic, clean, landmarks, cost=1.0))
+    model = machine(toxic, cost=1.0)
     labelled = score_toxicity(texts, model).select("margin", "toxic").toPandas()
     model.slope, model.offset = _fit_probability(labelled.margin.to_numpy(), labelled.toxic.to_numpy())
     return model
@@ -262,7 +264,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.mapInArrow(score, StructType([*rows.schema[:-1], StructField("margin", DoubleType()), StructField("score", DoubleType())]))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 5_000) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int = 2_000) -> DataFrame:
     """Texts with label ``toxic``, up to ``per_label`` of each label in a fixed random order."""
     order = F.xxhash64("doc_id"), "doc_id"
     chosen = [labels.where(F.col("toxic") == y).select("doc_id", "toxic").orderBy(*order).limit(per_label) for y in (0, 1)]
