@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from tillroll.operators import baskets, clickstream, customers, restatements, warehouse
+from tillroll.operators import baskets, clickstream, countries, customers, forecast, restatements, returns, warehouse
 from tillroll.operators.aggregate import daily_country
 from tillroll.operators.normalize import MissingColumnsError
 from tillroll.plans import jobs
@@ -124,3 +124,88 @@ def test_report_on_a_query_with_few_columns(spark, scratch_dir, caplog):
     whole = warehouse.custom_query_report(spark, table="report_totals").first()
     assert (whole.row_count, whole.orders, whole.avg_order_value, whole.duplicate_keys) == (8, 16, 0.75, 0)
     assert warehouse.custom_query_report(spark, "SELECT nothing FROM nowhere") is None
+
+
+def _random_lines(rng, n):
+    """Made-up sales and returns of few customers and products over forty days."""
+    lines = []
+    for _ in range(n):
+        back = rng.random() < 0.3
+        line = list(_line(f"{'C' if back else ''}{rng.randrange(60)}", f"P{rng.randrange(3)}", rng.choice([1, 2, 3, None])))
+        line[3] = rng.choice([1.0, 2.0, 5.0]) * (-1 if back else 1)
+        line[4] = dt.datetime(2024, 3, 1) + dt.timedelta(hours=6 * rng.randrange(160))
+        line[8], line[9] = line[4].date(), round(line[3] * rng.random(), 2)
+        lines.append(tuple(line))
+    return lines
+
+
+def test_returns_equal_brute_force(spark):
+    lines = _random_lines(random.Random(5), 500)
+    sales = [s for s in lines if s[0][0] != "C"]
+    expected = []
+    for r in lines:
+        if r[0][0] == "C":
+            fits = [s for s in sales if s[6] == r[6] is not None and s[1] == r[1] and s[4] <= r[4] and s[3] >= -r[3]]
+            best = min(fits, key=lambda s: (-s[4].timestamp(), s[0]), default=None)
+            found = (best[0], best[4].date(), (r[4].date() - best[4].date()).days) if best else (None, None, None)
+            expected.append((r[0], r[1], r[6], -r[3], -r[9], *found))
+    got = [tuple(r) for r in returns.match_returns(spark.createDataFrame(lines, LANDED_SCHEMA)).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert len({r[5] for r in got}) > 10 and any(r[7] for r in got)
+
+
+def test_customer_scores_equal_brute_force(spark):
+    lines = [line for line in _random_lines(random.Random(6), 300) if line[0][0] != "C"]
+    lines = [(*line[:6], n % 37, *line[7:]) for n, line in enumerate(lines)]
+    summed = defaultdict(lambda: [dt.date.min, set(), 0.0])
+    for line in lines:
+        own = summed[line[6]]
+        own[0], own[2] = max(own[0], line[8]), own[2] + line[9]
+        own[1].add(line[0])
+    measures = {c: (day, len(invoices), round(revenue, 4)) for c, (day, invoices, revenue) in summed.items()}
+    score = lambda c, i: 1 + 5 * sum(m[i] < measures[c][i] for m in measures.values()) // len(measures)
+    table = spark.createDataFrame(lines, LANDED_SCHEMA)
+    got = {r.customer_id: tuple(r)[-3:] for r in customers.rfm_scores(table).collect()}
+    assert got == {c: tuple(score(c, i) for i in range(3)) for c in measures}
+    assert {s for scores in got.values() for s in scores} == {1, 2, 3, 4, 5}
+    assert customers.rfm_scores(table.limit(0)).count() == 0
+
+
+def test_country_spellings(spark):
+    texts = ["Türkiye"] * 2 + ["Türkiye", " turkiye", "Côte d’Ivoire", "cote d'ivoire", "UK", "U K", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "country string")
+    got = {r.spelling: (r.country, r.lines) for r in countries.merge_spellings(rows).collect()}
+    ivory = "Côte d’Ivoire"  # of two spellings with one line each, the first in code-point order
+    assert got == {
+        "Türkiye": ("Türkiye", 2), "Türkiye": ("Türkiye", 1), " turkiye": ("Türkiye", 1), "UK": ("UK", 1), "U K": ("U K", 1),
+        ivory: (ivory, 1), "cote d'ivoire": (ivory, 1),
+    }
+
+
+def test_forecast_beats_simple_rules(spark):
+    rng = random.Random(9)
+    last = dt.date(2024, 5, 31)
+    per_weekday = {"UK": [20, 22, 25, 24, 30, 4, 12], "FR": [3, 3, 3, 3, 3, 0, 1], "old": [0] * 7}
+    sold = {(c, n): max(0, round(rng.gauss(k[(last - dt.timedelta(n)).weekday()], 2))) for c, k in per_weekday.items() for n in range(70)}
+    sold = {key: 0 if key[0] == "old" else k for key, k in sold.items()} | {("old", 69): 1, ("UK", 0): 25}
+    lines = [_line(f"{c}{n}-{i}", country=c, day=last - dt.timedelta(n)) for (c, n), k in sold.items() for i in range(k)]
+    rows = forecast.forecast_orders(spark.createDataFrame(lines, LANDED_SCHEMA)).collect()
+    got = {(r.country, (last - r.day).days): r for r in rows}
+    assert got.keys() == {(c, n) for c in per_weekday for n in range(-28, 28)}
+    assert all(r.forecast_orders >= 0 and r.actual_orders == (sold[key] if key[1] >= 0 else None) for key, r in got.items())
+    known = [key for key in got if key[1] >= 0]
+    error = lambda guess: sum((guess(c, n) - sold[c, n]) ** 2 for c, n in known)
+    ours = error(lambda c, n: got[c, n].forecast_orders)
+    assert ours < error(lambda c, n: sold[c, n % 7 + 28])
+    assert ours < error(lambda c, n: sum(sold[c, m] for m in range(28, 56)) / 28)
+
+
+def test_rejected_lines_are_set_aside(spark, scratch_dir):
+    lines = [_line("1"), _line("C2", quantity=-1.0), _line("C2", quantity=-1.0), _line(None, quantity=float("nan"), day=None, country=None)]
+    table = spark.createDataFrame(lines, LANDED_SCHEMA)
+    assert [tuple(r) for r in jobs.rejected_lines_job(table, f"{scratch_dir}/out").collect()] == [("f", 4, 3, 1, 1, 1, 2, 3)]
+    saved = spark.read.parquet(f"{scratch_dir}/out")
+    assert sorted(r.reasons for r in saved.collect()) == [["cancelled", "no_quantity"]] * 2 + [
+        ["no_invoice", "no_date", "no_country", "no_quantity"]
+    ]
+    assert saved.drop("reasons").exceptAll(table).isEmpty()

@@ -71,6 +71,11 @@ CASES = {
     "daily_clickstream_job": (jobs.daily_clickstream, jobs.DAILY_CLICKSTREAM_SQL),
     "frequently_bought_together": (analysis.frequently_bought_together, analysis.FREQUENTLY_BOUGHT_TOGETHER_SQL),
     "customer_retention": (analysis.customer_retention, analysis.CUSTOMER_RETENTION_SQL),
+    "customer_rfm_scores": (analysis.customer_rfm_scores, analysis.CUSTOMER_RFM_SCORES_SQL),
+    "returns_matched_to_sales": (analysis.returns_matched_to_sales, analysis.RETURNS_MATCHED_TO_SALES_SQL),
+    "merge_country_spellings": (analysis.merge_country_spellings, analysis.MERGE_COUNTRY_SPELLINGS_SQL),
+    "rejected_lines_by_file": (jobs.rejected_lines_by_file, jobs.REJECTED_LINES_BY_FILE_SQL),
+    "conversion_by_referrer": (clicks.conversion_by_referrer, clicks.CONVERSION_BY_REFERRER_SQL),
     "late_line_restatements": (analysis.late_line_restatements, analysis.LATE_LINE_RESTATEMENTS_SQL),
     "date_partitioned_landing": (jobs.date_partitioned_landing, jobs.LANDED_RANGE_SQL),
 }

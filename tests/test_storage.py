@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import os
+import random
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll.functions import number_text
 from tillroll.operators import warehouse, zones
 from tillroll.schemas import SOURCE_COLUMNS
 from tillroll.sources import files, workbook
@@ -39,6 +42,32 @@ def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_csv_keeps_empty_text_and_its_own_input(spark, scratch_dir):
+    at = os.path.join(scratch_dir, "csv")
+    rows = [("", None), (None, ""), (" ", '"'), ("a\nb", "\\")]
+    files.write_csv(spark.createDataFrame(rows, "a string, b string"), at)
+    back = files.read_csv_text(spark, at, multi_line=True, empty_text=True)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    with pytest.raises(files.OverwriteOwnInputError):
+        files.write_csv(back, at)
+    assert back.count() == 4
+
+
+def test_numbers_have_their_shortest_text(spark):
+    rng = random.Random(2)
+    numbers = [2e23, 5.6843418860808e-14, -0.001, 0.1, 1e7, 123456.789, 9999999.999999998, float("nan"), float("-inf"), -0.0, 5e-324]
+    numbers += [rng.choice([1, -1]) * rng.random() * 10.0 ** rng.randrange(-30, 30) for _ in range(3000)]
+    numbers += [float(f"{rng.randrange(10**15)}e{rng.randrange(-40, 40)}") for _ in range(3000)]
+    texts = spark.createDataFrame([(x,) for x in numbers], "x double").select("x", number_text("x").alias("t")).collect()
+    digits = lambda t: t.lower().split("e")[0].strip("-").replace(".", "").strip("0")
+    for x, t in texts:
+        assert t == "NaN" if math.isnan(x) else float(t.replace("Infinity", "inf")) == x
+        if math.isfinite(x):
+            assert len(digits(t)) <= max(2, len(digits(repr(x)))), (x, t)  # Java shows two digits at least
+    shown = [t for _, t in texts[:6]]
+    assert shown == ["2.0E23", "5.6843418860808E-14", "-0.001", "0.1", "1.0E7", "123456.789"]
+
+
 def test_overwrite_replaces_and_refuses_own_input(spark, scratch_dir):
     at = os.path.join(scratch_dir, "curated")
     spark.range(10).write.parquet(at)

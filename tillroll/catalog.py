@@ -40,3 +40,14 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under :func:`shared_dir` for one run's outputs."""
     return f"{shared_dir(spark)}/tillroll-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def save(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under :func:`shared_dir` and read it back.
+
+    What several later steps read is so computed once, and a lost executor
+    costs a few tasks instead of the whole history.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

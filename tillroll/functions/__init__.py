@@ -27,6 +27,7 @@ from tillroll.functions.text import (
     day_text,
     minute_text,
     normalized_event_type,
+    number_text,
     starts_with,
     to_text,
 )
@@ -44,6 +45,7 @@ __all__ = [
     "minute_text",
     "multiply",
     "normalized_event_type",
+    "number_text",
     "numeric_or_null",
     "parse_datetime",
     "percent_change",

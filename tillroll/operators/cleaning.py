@@ -79,3 +79,27 @@ def clean_lines(df: DataFrame, prefix: str = CANCELLATION_PREFIX) -> DataFrame:
         .transform(lambda d: drop_cancelled(d, prefix))
         .transform(positive_quantity)
     )
+
+
+def with_reasons(df: DataFrame, prefix: str = CANCELLATION_PREFIX) -> DataFrame:
+    """Add ``reasons``, the names of the rules by which :func:`clean_lines` drops a line; empty for clean ones."""
+    q = F.col("quantity")
+    broken = {
+        "no_invoice": F.col("invoice_no").isNull(),
+        "no_date": F.col("invoice_date").isNull(),
+        "no_country": F.col("country").isNull(),
+        "cancelled": F.col("invoice_no").startswith(prefix),
+        "no_quantity": ~F.coalesce((q > 0) & ~F.isnan(q), F.lit(False)),
+    }
+    named = F.array(*[F.when(rule, F.lit(name)) for name, rule in broken.items()])
+    return typed_lines(df).withColumn("reasons", F.array_compact(named))
+
+
+def rejections_by_file(reasoned: DataFrame) -> DataFrame:
+    """Lines of each landing file, how many were rejected, and for which reasons."""
+    names = ["no_invoice", "no_date", "no_country", "cancelled", "no_quantity"]
+    return reasoned.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.size("reasons") > 0).alias("rejected"),
+        *[F.count_if(F.array_contains("reasons", name)).alias(name) for name in names],
+    )

@@ -25,6 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.catalog import save
 from tillroll.functions import (
     count_where,
     normalized_event_type,
@@ -39,10 +40,10 @@ WINDOW_HOURS = 24
 SESSION_BUCKET_MINUTES = 60
 WEEK_DAYS = 7
 VIEW = "view"
+CART = "add_to_cart"
 PURCHASE = "purchase"
 
-# The columns the metrics read; pruning to them before de-duplication keeps
-# wide text columns (page, props) out of the scan and the shuffle.
+# The columns the metrics read.
 METRIC_COLUMNS = ["event_id", "user_id", "event_ts", "event_type", "value", "received_at"]
 
 
@@ -61,6 +62,23 @@ def distinct_events(events: DataFrame) -> DataFrame:
     )
 
 
+def first_receipts(events: DataFrame) -> DataFrame:
+    """What the metrics need of each ``event_id``, as first received.
+
+    Returns event_id, user_id, event_ts, is_view, is_purchase and value.
+    Wide text columns stay out of the scan, and the event type is read before
+    copies are dropped. All that is left has a fixed length, so Spark can keep
+    the first receipts in a hash table and needs no sort.
+    """
+    received = F.coalesce("received_at", F.lit("0001-01-01").cast("timestamp_ntz"))  # null comes first
+    narrow = events.select(
+        "event_id", "user_id", "event_ts", "value", received.alias("received_at"),
+        _is_type(VIEW).alias("is_view"), _is_type(PURCHASE).alias("is_purchase"),
+    )
+    kept = [F.min_by(c, "received_at").alias(c) for c in ("user_id", "event_ts", "is_view", "is_purchase", "value")]
+    return narrow.groupBy("event_id").agg(*kept)
+
+
 def latest_event_time(events: DataFrame) -> dt.datetime | None:
     """The largest ``event_ts``: one small aggregate job returning one value.
 
@@ -118,15 +136,81 @@ def flag_session_starts(
     return flagged.unionByName(anonymous)
 
 
+def with_sessions(events: DataFrame, bucket_minutes: int = SESSION_BUCKET_MINUTES) -> DataFrame:
+    """Add ``session``, the time of the session's first event, to signed-in users' events; drops all others.
+
+    The latest start is looked up within a time bucket, and else among the last
+    starts of the user's earlier buckets, as in :func:`flag_session_starts`.
+    """
+    flagged = flag_session_starts(events.where(F.col("user_id").isNotNull()))
+    start = F.when(F.col("session_start"), F.col("event_ts"))
+    rows = flagged.withColumns({"_bucket": _bucket(F.col("event_ts"), bucket_minutes), "_start": start})
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("event_ts", "event_id")
+    before = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("user_id", "_bucket").agg(F.max("_start").alias("_latest"))
+    starts = starts.select("user_id", "_bucket", F.max("_latest").over(before).alias("_carried"))
+    return (
+        rows.withColumn("_own", F.max("_start").over(in_bucket))
+        .join(starts, ["user_id", "_bucket"])
+        .withColumn("session", F.coalesce("_own", "_carried"))
+        .drop("_bucket", "_start", "_own", "_carried", "session_start")
+    )
+
+
+def _referrer() -> Column:
+    """The text under ``ref`` of the props, if they are a valid JSON object."""
+    ref = F.try_variant_get(F.try_parse_json("props"), "$.ref", "variant")
+    return F.when(F.schema_of_variant(ref) == "STRING", ref.cast("string"))
+
+
+def conversion_by_referrer(events: DataFrame) -> DataFrame:
+    """For each referrer, how many sessions view, then add to the cart, then purchase.
+
+    A session's referrer is that of its earliest event with one. Returns
+    referrer (null for sessions without one), sessions, viewed, carted,
+    purchased and conversion, the share of sessions with a purchase.
+    """
+    columns = ["event_id", "user_id", "event_ts", "event_type", "props", "received_at"]
+    narrow = distinct_events(events.select(*columns)).select(
+        "event_id", "user_id", "event_ts", _is_type(VIEW).alias("is_view"), _is_type(CART).alias("is_cart"),
+        _is_type(PURCHASE).alias("is_purchase"), _referrer().alias("ref"),
+    )
+    rows = save(with_sessions(narrow), "session-events")
+    session = ["user_id", "session"]
+    at = lambda flag: F.when(F.col(flag), F.col("event_ts"))
+    sessions = rows.groupBy(*session).agg(
+        F.min(at("is_view")).alias("first_view"),
+        F.max(at("is_purchase")).alias("last_purchase"),
+        F.min(F.when(F.col("ref").isNotNull(), F.struct("event_ts", "ref")))["ref"].alias("referrer"),
+    )
+    # Any cart between the first view and the last purchase completes the path.
+    carts = (
+        rows.where("is_cart").select(*session, "event_ts")
+        .join(sessions.drop("referrer"), session)
+        .where("event_ts >= first_view")
+        .groupBy(*session)
+        .agg(F.coalesce(F.bool_or(F.col("event_ts") <= F.col("last_purchase")), F.lit(False)).alias("bought"))
+    )
+    return (
+        sessions.join(carts, session, "left")
+        .groupBy("referrer")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count("first_view").alias("viewed"),
+            F.count("bought").alias("carted"),
+            count_where(F.col("bought")).alias("purchased"),
+        )
+        .withColumn("conversion", F.col("purchased") / F.col("sessions"))
+    )
+
+
 def window_events(
     events: DataFrame, as_of: dt.datetime, hours_back: int, gap_minutes: int = SESSION_GAP_MINUTES
 ) -> DataFrame:
     """Distinct events from ``gap`` before ``as_of - hours_back`` up to ``as_of``."""
     start = as_of - dt.timedelta(hours=hours_back) - dt.timedelta(minutes=gap_minutes)
-    return distinct_events(
-        events.select(*METRIC_COLUMNS).where(
-            (F.col("event_ts") >= _ts_literal(start)) & (F.col("event_ts") <= _ts_literal(as_of))
-        )
+    return first_receipts(
+        events.where((F.col("event_ts") >= _ts_literal(start)) & (F.col("event_ts") <= _ts_literal(as_of)))
     )
 
 
@@ -140,9 +224,9 @@ def _in_window(as_of: dt.datetime, hours_back: int, hours_len: int = WINDOW_HOUR
 def _metric_columns(window: Column) -> dict[str, Column]:
     return {
         "sessions": count_where(window & F.col("session_start")).cast("double"),
-        "views": count_where(window & _is_type(VIEW)).cast("double"),
-        "purchases": count_where(window & _is_type(PURCHASE)).cast("double"),
-        "revenue": safe_sum(F.when(window & _is_type(PURCHASE), F.col("value"))),
+        "views": count_where(window & F.col("is_view")).cast("double"),
+        "purchases": count_where(window & F.col("is_purchase")).cast("double"),
+        "revenue": safe_sum(F.when(window & F.col("is_purchase"), F.col("value"))),
     }
 
 
@@ -178,20 +262,20 @@ def sessions_24h(events: DataFrame, as_of: dt.datetime | None = None) -> DataFra
 def page_views(events: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """One row: view events in the last 24 hours, anonymous ones included."""
     as_of = _resolve_as_of(events, as_of)
-    return _simple_count(events, as_of, VIEW, "views")
+    return _simple_count(events, as_of, "is_view", "views")
 
 
 def purchases(events: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """One row: purchase events in the last 24 hours, whatever their value."""
     as_of = _resolve_as_of(events, as_of)
-    return _simple_count(events, as_of, PURCHASE, "purchases")
+    return _simple_count(events, as_of, "is_purchase", "purchases")
 
 
-def _simple_count(events: DataFrame, as_of, event_type: str, name: str) -> DataFrame:
+def _simple_count(events: DataFrame, as_of, flag: str, name: str) -> DataFrame:
     if as_of is None:
         return events.agg(F.lit(0).cast("bigint").alias(name))
     recent = window_events(events, as_of, WINDOW_HOURS, gap_minutes=0)
-    return recent.agg(count_where(_in_window(as_of, 0) & _is_type(event_type)).alias(name))
+    return recent.agg(count_where(_in_window(as_of, 0) & F.col(flag)).alias(name))
 
 
 def purchase_revenue(events: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -200,7 +284,7 @@ def purchase_revenue(events: DataFrame, as_of: dt.datetime | None = None) -> Dat
     if as_of is None:
         return events.agg(F.lit(0.0).alias("revenue"))
     recent = window_events(events, as_of, WINDOW_HOURS, gap_minutes=0)
-    window = _in_window(as_of, 0) & _is_type(PURCHASE)
+    window = _in_window(as_of, 0) & F.col("is_purchase")
     return recent.agg(safe_sum(F.when(window, F.col("value"))).alias("revenue"))
 
 
@@ -246,8 +330,8 @@ def kpis_vs_prior_window(events: DataFrame, as_of: dt.datetime | None = None) ->
 def daily_purchase_revenue(events: DataFrame) -> DataFrame:
     """Purchase revenue per calendar day of ``event_ts`` (days with purchases only)."""
     return (
-        distinct_events(events.select(*METRIC_COLUMNS))
-        .where(_is_type(PURCHASE))
+        first_receipts(events)
+        .where("is_purchase")
         .groupBy(F.to_date("event_ts").alias("day"))
         .agg(safe_sum("value").alias("revenue"))
     )
@@ -263,12 +347,12 @@ def daily_clickstream(events: DataFrame) -> DataFrame:
     missing = [c for c in METRIC_COLUMNS if c not in events.columns]
     if missing:
         raise MissingColumnsError(missing, "web events")
-    flagged = flag_session_starts(distinct_events(events.select(*METRIC_COLUMNS)))
+    flagged = flag_session_starts(first_receipts(events))
     return flagged.groupBy(F.to_date("event_ts").alias("day")).agg(
         F.count_if("session_start").alias("sessions"),
-        count_where(_is_type(VIEW)).alias("views"),
-        count_where(_is_type(PURCHASE)).alias("purchases"),
-        safe_sum(F.when(_is_type(PURCHASE), F.col("value"))).alias("revenue"),
+        F.count_if("is_view").alias("views"),
+        F.count_if("is_purchase").alias("purchases"),
+        safe_sum(F.when(F.col("is_purchase"), F.col("value"))).alias("revenue"),
     )
 
 

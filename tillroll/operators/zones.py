@@ -32,7 +32,8 @@ def publish_zones(
 ) -> DataFrame:
     """Write ``raw`` as CSV under ``root/raw/`` and ``curated`` as Parquet under ``root/curated/``.
 
-    Each write replaces the dataset, so a rerun never adds rows. Returns one
+    Each write replaces the dataset, so a rerun never adds rows. Read the raw
+    zone with ``empty_text`` to get back exactly what was written. Returns one
     row per zone with the number of rows read back from it.
     """
     spark = raw.sparkSession
@@ -40,7 +41,7 @@ def publish_zones(
     curated_at = f"{zone_path(root, 'curated')}/{curated_name}"
     write_csv(raw, raw_at)
     overwrite_parquet(curated, curated_at)
-    raw_back = read_csv_text(spark, raw_at, columns=raw.columns, multi_line=True)
+    raw_back = read_csv_text(spark, raw_at, columns=raw.columns, multi_line=True, empty_text=True)
     curated_back = spark.read.parquet(curated_at)
     return raw_back.agg(F.lit("raw").alias("zone"), F.count(F.lit(1)).alias("row_count")).unionByName(
         curated_back.agg(F.lit("curated").alias("zone"), F.count(F.lit(1)).alias("row_count"))

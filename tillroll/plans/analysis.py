@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import read_table
-from tillroll.operators import baskets, customers, restatements
+from tillroll.operators import baskets, countries, customers, forecast, restatements, returns
 
 
 def frequently_bought_together(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +23,26 @@ def late_line_restatements(spark: SparkSession, root: str) -> DataFrame:
     return restatements.late_line_restatements(read_table(spark, root, "invoice_lines"))
 
 
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they buy."""
+    return customers.rfm_scores(read_table(spark, root, "invoice_lines"))
+
+
+def returns_matched_to_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Returned products with the sales that they take back."""
+    return returns.match_returns(read_table(spark, root, "invoice_lines"))
+
+
+def merge_country_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of a country with the country's most common one."""
+    return countries.merge_spellings(read_table(spark, root, "invoice_lines"))
+
+
+def daily_orders_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per country for the next four weeks, with the forecast of the last four beside what happened."""
+    return forecast.forecast_orders(read_table(spark, root, "invoice_lines"))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views under
 # their names; the tests compare the queries above with these.
 _CLEAN = """
@@ -67,3 +87,35 @@ SELECT country, invoice_date, SUM(line_revenue) FILTER (WHERE on_time) AS first_
        COUNT(*) FILTER (WHERE on_time) AS first_lines, COUNT(*) AS final_lines
 FROM lines GROUP BY country, invoice_date HAVING NOT bool_and(on_time)
 """
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH c AS (
+  SELECT customer_id, MAX(invoice_date) AS last_day, COUNT(DISTINCT invoice_no) AS orders,
+         COALESCE(SUM(line_revenue), 0.0) AS revenue
+  FROM ({_CLEAN}) WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, CAST(MAX(last_day) OVER () - last_day AS INTEGER) AS recency_days, orders, revenue,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY last_day) - 1) // COUNT(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY orders) - 1) // COUNT(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY round(revenue, 4)) - 1) // COUNT(*) OVER () AS INTEGER) AS monetary_score
+FROM c
+"""
+
+RETURNS_MATCHED_TO_SALES_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER () AS id FROM invoice_lines WHERE starts_with(invoice_no, 'C') AND quantity < 0),
+m AS (
+  SELECT r.id, s.invoice_no AS sale_no, CAST(s.invoice_datetime AS DATE) AS sale_date
+  FROM r JOIN ({_CLEAN}) s ON r.customer_id = s.customer_id AND r.stock_code = s.stock_code
+   AND s.invoice_datetime <= r.invoice_datetime AND s.quantity >= -r.quantity
+  QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY s.invoice_datetime DESC, s.invoice_no) = 1)
+SELECT invoice_no AS return_no, stock_code, customer_id, -quantity AS returned_units, -line_revenue AS refund,
+       sale_no, sale_date, CAST(CAST(invoice_datetime AS DATE) - sale_date AS INTEGER) AS days_to_return
+FROM r LEFT JOIN m USING (id)
+"""
+
+MERGE_COUNTRY_SPELLINGS_SQL = """
+WITH s AS (
+  SELECT country AS spelling, COUNT(*) AS lines, lower(strip_accents(replace(trim(country), '’', chr(39)))) AS plain
+  FROM invoice_lines WHERE country IS NOT NULL GROUP BY country)
+SELECT spelling, first_value(spelling) OVER (PARTITION BY plain ORDER BY lines DESC, spelling) AS country, lines FROM s
+"""

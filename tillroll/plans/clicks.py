@@ -46,6 +46,11 @@ def percent_change(spark: SparkSession, root: str) -> DataFrame:
     return clickstream.daily_revenue_change(_events(spark, root))
 
 
+def conversion_by_referrer(spark: SparkSession, root: str) -> DataFrame:
+    """How many visits go from viewing to the cart and on to a purchase, by referrer."""
+    return clickstream.conversion_by_referrer(_events(spark, root))
+
+
 # Reference SQL (DuckDB dialect) over web_events registered as a view; the
 # tests compare each query above with its statement.
 
@@ -78,6 +83,25 @@ SELECT CAST(event_ts AS DATE) AS day, COALESCE(ANY_VALUE(sessions), 0) AS sessio
 FROM ({_TYPED}) LEFT JOIN starts ON day = CAST(event_ts AS DATE) GROUP BY 1
 """
 
+CONVERSION_BY_REFERRER_SQL = f"""
+WITH e AS (
+  SELECT *, SUM(CAST(session_start AS INTEGER)) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS session,
+         CASE WHEN json_valid(props) THEN CASE WHEN json_type(props, '$.ref') = 'VARCHAR' THEN props ->> '$.ref' END END AS ref
+  FROM ({_STARTS})),
+s AS (
+  SELECT user_id, session, MIN(event_ts) FILTER (WHERE kind = 'view') AS first_view,
+         arg_min(ref, (event_ts, ref)) FILTER (WHERE ref IS NOT NULL) AS referrer
+  FROM e GROUP BY 1, 2),
+c AS (
+  SELECT user_id, session, MIN(event_ts) AS first_cart FROM e JOIN s USING (user_id, session)
+  WHERE kind = 'add_to_cart' AND event_ts >= first_view GROUP BY 1, 2),
+p AS (SELECT DISTINCT user_id, session, true AS bought FROM e JOIN c USING (user_id, session)
+      WHERE kind = 'purchase' AND event_ts >= first_cart)
+SELECT referrer, COUNT(*) AS sessions, COUNT(first_view) AS viewed, COUNT(first_cart) AS carted,
+       COUNT(bought) AS purchased, COUNT(bought) / COUNT(*) AS conversion
+FROM s LEFT JOIN c USING (user_id, session) LEFT JOIN p USING (user_id, session) GROUP BY referrer
+"""
+
 SESSIONS_24H_SQL = f"SELECT COUNT(*) FILTER (WHERE session_start AND {_CURRENT}) AS sessions FROM ({_STARTS})"
 
 PAGE_VIEWS_SQL = f"SELECT COUNT(*) FILTER (WHERE kind = 'view' AND {_CURRENT}) AS views FROM ({_TYPED})"

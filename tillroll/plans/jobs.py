@@ -13,9 +13,10 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.catalog import read_table, work_dir
-from tillroll.operators import clickstream, filters, warehouse, zones
+from tillroll.operators import cleaning, clickstream, filters, warehouse, zones
 from tillroll.operators.aggregate import daily_country
 from tillroll.operators.normalize import normalize_lines, prepare_lines
 from tillroll.plans import clicks, lines
@@ -32,6 +33,7 @@ TYPED_CSV_OPTIONS = {
     **files.CSV_READ_OPTIONS,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "multiLine": "true",
+    "nullValue": files.NO_VALUE,
 }
 
 
@@ -61,6 +63,17 @@ def workbook_ingest_job(spark: SparkSession, archives: str, out: str) -> int:
     return normalize_extract_job(workbook.read_zip_workbooks(spark, archives), out)
 
 
+def rejected_lines_job(lines: DataFrame, out: str) -> DataFrame:
+    """Set the lines that the batch job rejects aside at ``out``, and count them per landing file.
+
+    The saved lines have all their columns and ``reasons``. A rerun replaces them.
+    """
+    reasoned = cleaning.with_reasons(lines)
+    rows = files.overwrite_parquet(reasoned.where(F.size("reasons") > 0), out)
+    log.info("set %d rejected lines aside in %s", rows, out)
+    return cleaning.rejections_by_file(reasoned)
+
+
 def daily_clickstream_job(events: DataFrame, out: str, table: str = DAILY_TABLE, table_location: str | None = None) -> DataFrame:
     """Sum up web events per day, replace the Parquet at ``out`` and load it into ``table``.
 
@@ -89,17 +102,21 @@ def retail_batch_run(
     table: str = warehouse.DEFAULT_TABLE,
     table_location: str | None = None,
 ) -> DataFrame:
-    """End to end: raw extract to raw zone CSV, curated Parquet and the warehouse table.
+    """End to end: raw extract to typed lines, raw zone CSV, curated Parquet and the warehouse table.
 
     Reruns replace every output, so the table holds the same rows after
-    any number of runs. ``table_location`` keeps the table's files at a
+    any number of runs. The typed lines are saved in the staging zone, so the
+    extract is parsed once. ``table_location`` keeps the table's files at a
     location of the caller's choosing instead of the catalog's warehouse.
     """
     spark = extract.sparkSession
     raw_at = f"{zones.zone_path(root, 'raw')}/invoice_lines"
     curated_at = f"{zones.zone_path(root, 'curated')}/daily_country"
-    normalize_extract_job(extract, raw_at)
-    daily_country_job(normalize_lines(extract), curated_at)
+    staged_at = f"{zones.zone_path(root, 'staging')}/invoice_lines"
+    files.overwrite_parquet(normalize_lines(extract).select(*NORMALIZED_COLUMNS), staged_at)
+    staged = spark.read.parquet(staged_at)
+    files.write_csv(staged, raw_at)
+    daily_country_job(staged, curated_at)
     return warehouse.recreate_load(spark, curated_at, table, table_location)
 
 
@@ -131,12 +148,17 @@ def daily_clickstream(spark: SparkSession, root: str) -> DataFrame:
     return daily_clickstream_job(read_table(spark, root, "web_events"), f"{at}/days", table_location=f"{at}/table")
 
 
+def rejected_lines_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected invoice lines per landing file; the lines go to a fresh working folder."""
+    return rejected_lines_job(read_table(spark, root, "invoice_lines"), work_dir(spark, "rejected-lines"))
+
+
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     """Invoice lines written as CSV and read back as text."""
     lines = read_table(spark, root, "invoice_lines")
     out = work_dir(spark, "csv-sink")
     files.write_csv(lines, out)
-    return files.read_csv_text(spark, out, columns=lines.columns, multi_line=True)
+    return files.read_csv_text(spark, out, columns=lines.columns, multi_line=True, empty_text=True)
 
 
 def parquet_single_file_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +173,7 @@ def filtered_csv_export(spark: SparkSession, root: str) -> DataFrame:
     rows = filters.analysis_filters(read_table(spark, root, "country_day_totals"))
     out = work_dir(spark, "export")
     files.write_csv(rows, out, single_file=True)
-    return files.read_csv_text(spark, out, columns=rows.columns, multi_line=True)
+    return files.read_csv_text(spark, out, columns=rows.columns, multi_line=True, empty_text=True)
 
 
 def zone_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -194,6 +216,20 @@ WHERE invoice_date BETWEEN DATE '{LANDING_RANGE[0]}' AND DATE '{LANDING_RANGE[1]
 
 NORMALIZE_EXTRACT_JOB_SQL = lines.NORMALIZE_LINES_SQL
 
+REJECTED_LINES_BY_FILE_SQL = """
+WITH r AS (
+  SELECT source_file, invoice_no IS NULL AS no_invoice, invoice_date IS NULL AS no_date, country IS NULL AS no_country,
+         COALESCE(starts_with(invoice_no, 'C'), false) AS cancelled,
+         NOT COALESCE(quantity > 0 AND NOT isnan(quantity), false) AS no_quantity
+  FROM invoice_lines)
+SELECT source_file, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE no_invoice OR no_date OR no_country OR cancelled OR no_quantity) AS rejected,
+       COUNT(*) FILTER (WHERE no_invoice) AS no_invoice, COUNT(*) FILTER (WHERE no_date) AS no_date,
+       COUNT(*) FILTER (WHERE no_country) AS no_country, COUNT(*) FILTER (WHERE cancelled) AS cancelled,
+       COUNT(*) FILTER (WHERE no_quantity) AS no_quantity
+FROM r GROUP BY source_file
+"""
+
 DAILY_CLICKSTREAM_SQL = clicks.DAILY_CLICKSTREAM_SQL
 
 RETAIL_BATCH_RUN_SQL = f"""

@@ -98,7 +98,7 @@ def to_text(spark: SparkSession, root: str) -> DataFrame:
     return _lines(spark, root).select(
         fx.to_text("invoice_no").alias("invoice_no_text"),
         fx.to_text("customer_id").alias("customer_text"),
-        fx.to_text("quantity").alias("quantity_text"),
+        fx.number_text("quantity").alias("quantity_text"),
     )
 
 

@@ -2,7 +2,7 @@
 
 CSV dialect, both ways: a header line, ``"`` as the quote and as its own
 escape (a quote inside a quoted field is doubled), NULL as an empty field,
-and leading or trailing spaces kept. Ids are read as text, so ``007`` and
+empty text as ``""``, and leading or trailing spaces kept. Ids are read as text, so ``007`` and
 ``7`` stay distinct; schema inference is never used, since it costs an
 extra pass over the files and merges such ids.
 """
@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions import number_text
+
 log = logging.getLogger(__name__)
 
 SINGLE_FILE_NAME = "part-00000.parquet"
 # Fields may hold line breaks, so one task reads a CSV file whole; this bounds its work.
 CSV_ROWS_PER_FILE = 1_000_000
 
+# Spark's reader gives this text to fields without any, which tells them from "".
+NO_VALUE = "\x00"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -63,9 +68,13 @@ def read_csv_text(
     path: str | list[str],
     columns: list[str] | None = None,
     multi_line: bool = False,
+    empty_text: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header into text columns; an empty field is NULL.
 
+    With ``empty_text``, ``""`` is empty text, as :func:`write_csv` writes it.
+    Other programs may quote every field, so by default it is NULL as well.
+
     ``columns`` names the header fields; by default they are taken from the
     files' header. ``multi_line`` allows line breaks inside quoted fields,
     at the cost of reading each file in one task.
@@ -73,6 +82,8 @@ def read_csv_text(
     if columns is None:
         columns = csv_header(spark, path if isinstance(path, str) else path[0])
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    if empty_text:
+        reader = reader.option("nullValue", NO_VALUE)
     return reader.schema(text_schema(columns)).option("enforceSchema", "true").csv(path)
 
 
@@ -85,6 +96,8 @@ def as_csv_text(df: DataFrame) -> DataFrame:
             c = F.date_format(c, "yyyy-MM-dd")
         elif isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
             c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = number_text(c)
         else:
             c = c.cast("string")
         cols.append(c.alias(field.name))
@@ -98,8 +111,11 @@ def write_csv(
 
     The count comes from an :class:`Observation` on the write itself, so the
     data is not read twice. ``single_file`` writes one file through a
-    one-partition shuffle, for small results only.
+    one-partition shuffle, for small results only. Refuses to overwrite a
+    dataset that ``df`` reads from, as :func:`overwrite_parquet` does.
     """
+    if mode == "overwrite":
+        _refuse_own_input(df, path)
     observation = Observation("csv_rows")
     out = as_csv_text(df).observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = out.repartition(1).write if single_file else out.write.option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
@@ -123,14 +139,18 @@ def reads_from(df: DataFrame, path: str) -> bool:
     return False
 
 
+def _refuse_own_input(df: DataFrame, path: str) -> None:
+    if reads_from(df, path):
+        raise OverwriteOwnInputError(f"refusing to overwrite {path}: it is an input of the data")
+
+
 def overwrite_parquet(df: DataFrame, path: str) -> int:
     """Replace the Parquet dataset at ``path`` with ``df``; return rows written.
 
     Refuses, before writing anything, when ``df`` reads from ``path``:
     replacing a dataset while reading it would lose its rows.
     """
-    if reads_from(df, path):
-        raise OverwriteOwnInputError(f"refusing to overwrite {path}: it is an input of the data")
+    _refuse_own_input(df, path)
     observation = Observation("parquet_rows")
     df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     rows = int(observation.get["rows"])
