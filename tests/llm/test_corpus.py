@@ -18,7 +18,8 @@ from tillroll.llm.packing import pack_documents, packing_plan
 from tillroll.llm.pseudonyms import pseudonymise
 from tillroll.llm.sharding import shuffle_to_shards
 from tillroll.llm.toxicity import score_toxicity, train_toxicity
-from tillroll.llm.url_filter import filter_urls
+from tillroll.llm import url_labels
+from tillroll.llm.url_filter import filter_urls, labelled_urls
 
 
 def test_mix_comes_near_its_targets(spark):
@@ -111,6 +112,28 @@ def test_longest_url_rule_wins(spark):
     assert [r.verdict for r in filter_urls(unseen, rules, labelled).orderBy("page_id").collect()] == ["block", "allow"]
 
 
+def test_held_out_urls_get_their_labels(spark):
+    right = total = 0
+    for fold in range(4):
+        kept = [[u for n, u in enumerate(urls) if n % 4 != fold] for urls in (url_labels.ALLOWED, url_labels.BLOCKED)]
+        unseen = [(f"{v}{n}", u) for v, urls in (("allow", url_labels.ALLOWED), ("block", url_labels.BLOCKED))
+                  for n, u in enumerate(urls) if n % 4 == fold]
+        pages = spark.createDataFrame(unseen, "page_id string, url string")
+        for r in filter_urls(pages, [], labelled_urls(spark, *kept)).collect():
+            right, total = right + r.page_id.startswith(r.verdict), total + 1
+    assert total == 80 and right >= 0.85 * total, right
+
+
+def test_odd_urls(spark):
+    labelled = labelled_urls(spark, url_labels.ALLOWED, url_labels.BLOCKED)
+    rows = [(1, "http://a.com/" + "x" * 100_000, 2), (1, None, 2), (1, None, 2), (None, "://", 3)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, host int")
+    got = filter_urls(pages, [("block", "com/")], labelled).collect()
+    assert sorted(len(r.path) for r in got) == [0, 0, 0, 100_001]
+    assert len({(r.verdict, r.block_score) for r in got if not r.path}) == 1
+    assert filter_urls(pages.limit(0), [], labelled).count() == 0
+
+
 def test_gapped_insults_count_as_toxic(spark):
     rng = random.Random(2)
     usual = ["".join(rng.choice("abcdefghijklmnoprstu") for _ in range(6)) for _ in range(200)]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.catalog import read_table
 from tillroll.llm import exact_dedup, jaccard_join, line_dedup, mixing, nearest, packing
-from tillroll.llm import periodic_runs, pseudonyms, sharding, simhash, toxicity, url_filter, vector_codes
+from tillroll.llm import periodic_runs, pseudonyms, sharding, simhash, toxicity, url_filter, url_labels, vector_codes
 from tillroll.llm.staging import save
 
 #: Verdicts on hosts with all their subdomains and the starts of paths there.
@@ -29,10 +29,9 @@ URL_RULES = [
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's verdict by URL_RULES, or by what a classifier learned from them."""
-    pages = read_table(spark, folder, "pages")
-    labelled = save(url_filter.labelled_by_rules(pages, URL_RULES), "labelled-urls")
-    return url_filter.filter_urls(pages, URL_RULES, labelled)
+    """Every page's verdict by URL_RULES, or by what a classifier learned from urls labelled by hand."""
+    labelled = url_filter.labelled_urls(spark, url_labels.ALLOWED, url_labels.BLOCKED)
+    return url_filter.filter_urls(read_table(spark, folder, "pages"), URL_RULES, labelled)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,7 +29,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     A rule is a host with the start of a path, like ``example.com/en/``, and
     fits that host and all its subdomains. Of equally long rules the first wins.
     """
-    fitting = F.lit(None)
+    fitting = F.lit(None).cast("struct<rule: string, verdict: string>")
     for verdict, rule in sorted(rules, key=lambda r: len(r[1])):
         name, slash, start = rule.partition("/")
         fits = ((host == name) | host.endswith(f".{name}")) & path.startswith(slash + start)
@@ -39,16 +39,15 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 def _ngrams(text: Column, mark: str, sizes: Sequence[int]) -> Column:
     """All runs of ``sizes`` characters of text between ends, each after ``mark``."""
-    text = F.concat(F.lit("^"), text, F.lit("$"))
-    return F.flatten(
-        F.array(*[
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-                lambda at, n=n: F.concat(F.lit(mark), F.substring(text, at, F.lit(n))),
-            )
-            for n in sizes
-        ])
-    )
+    characters = F.regexp_extract_all(F.concat(F.lit("^"), text, F.lit("$")), F.lit("(?s)."), F.lit(0))
+    runs, found = F.transform(characters, lambda c: F.concat(F.lit(mark), c)), []
+    for n in range(1, max(sizes)):
+        # Whole arrays side by side: work stays in proportion to the length of a url.
+        later = F.slice(characters, n + 1, F.greatest(F.size(characters) - n, F.lit(0)))
+        runs = F.zip_with(runs, later, lambda run, c: F.concat(run, c))
+        if n + 1 in sizes:
+            found.append(F.array_compact(runs))
+    return F.flatten(F.array(*found))
 
 
 def with_ngrams(urls: DataFrame, sizes: Sequence[int] = (3, 4)) -> DataFrame:
@@ -73,7 +72,8 @@ def train_url_classifier(labelled: DataFrame, buckets: int = 2**14) -> PipelineM
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: DataFrame) -> DataFrame:
     """Give every page the verdict ``allow`` or ``block`` by its url.
 
-    ``pages`` has ``page_id`` and ``url``; other columns are ignored. ``rules``
+    ``pages`` has ``page_id`` and ``url``; other columns are ignored. Repeated
+    rows are judged alike, and urls of any length in full. ``rules``
     are pairs (verdict, rule), see :func:`matching_rule`. Where none fits, a
     classifier trained on ``labelled`` (host, path, label; 1: block) decides.
     If those have one label only, it is every page's.
@@ -101,14 +101,10 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], labelled: Da
     )
 
 
-def labelled_by_rules(pages: DataFrame, rules: Sequence[tuple[str, str]], most: int = 4_000) -> DataFrame:
-    """A small labelled table, where none was made by hand: urls that the rules decide.
-
-    Takes up to ``most`` urls in a fixed random order. What the rules have in
-    common is so carried over to hosts that they don't name.
-    """
-    host, path = url_host(F.col("url")), url_path(F.col("url"))
-    urls = pages.select(host.alias("host"), path.alias("path")).distinct()
-    urls = urls.withColumn("fitting", matching_rule(F.col("host"), F.col("path"), rules)).where("fitting IS NOT NULL")
-    label = (F.col("fitting.verdict") == "block").cast("double")
-    return urls.orderBy(F.xxhash64("host", "path")).limit(most).select("host", "path", label.alias("label"))
+def labelled_urls(spark: SparkSession, allowed: Sequence[str], blocked: Sequence[str]) -> DataFrame:
+    """A labelled table for :func:`filter_urls` from lists of urls."""
+    urls = [(url, 0.0) for url in allowed] + [(url, 1.0) for url in blocked]
+    url = F.col("url")
+    return spark.createDataFrame(urls, "url string, label double").select(
+        url_host(url).alias("host"), url_path(url).alias("path"), "label"
+    )
