@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.catalog import read_table
+from tillroll.catalog import read_table, save
 from tillroll.llm import exact_dedup, jaccard_join, mixing, queries, toxicity
-from tillroll.llm.staging import save
 
 
 def _row_name() -> Column:

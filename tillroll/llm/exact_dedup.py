@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import WHITE_SPACE, save
+from tillroll.catalog import save
+from tillroll.llm.staging import WHITE_SPACE
 
 
 def normalised(text: Column) -> Column:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import WHITE_SPACE, WORD, save
+from tillroll.catalog import save
+from tillroll.llm.staging import WHITE_SPACE, WORD
 from tillroll.operators.ordering import with_positions
 
 #: A word with the white space after it, and for a text's first word also before it.

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import running_total, save, word_count
+from tillroll.catalog import save
+from tillroll.llm.staging import running_total, word_count
 
 #: Rows that one task orders at a time, on average.
 ROWS_PER_RANGE = 50_000

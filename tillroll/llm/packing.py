@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.staging import running_total, save
+from tillroll.catalog import save
+from tillroll.llm.staging import running_total
 
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 500_000

@@ -13,10 +13,9 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.catalog import read_table
+from tillroll.catalog import read_table, save
 from tillroll.llm import exact_dedup, jaccard_join, line_dedup, mixing, nearest, packing
 from tillroll.llm import periodic_runs, pseudonyms, sharding, simhash, toxicity, url_filter, url_labels, vector_codes
-from tillroll.llm.staging import save
 
 #: Verdicts on hosts with all their subdomains and the starts of paths there.
 URL_RULES = [

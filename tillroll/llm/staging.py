@@ -1,39 +1,16 @@
-"""Intermediate tables and row identities shared by the corpus operators."""
+"""What the corpus operators share: what a word is, and running totals over hot keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.catalog import work_dir
-
 #: ASCII white space as the corpus operators understand it, as a Java regular expression.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 #: A word: a longest run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def save(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs a few tasks, and what was
-    computed is not computed again by later passes.
-    """
-    path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def numbered(docs: DataFrame, label: str) -> DataFrame:
-    """Save ``docs`` as (row_id, doc), with the whole row in the struct ``doc``.
-
-    ``row_id`` tells repeated rows apart. As the original columns live in a
-    struct, none of them can clash with an operator's own names.
-    """
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    return save(docs.select(F.monotonically_increasing_id().alias("row_id"), row.alias("doc")), label)
-
-
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
