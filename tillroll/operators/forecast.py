@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.catalog import save
 from tillroll.operators.aggregate import daily_order_count
 
 WEEKS = 4
@@ -34,7 +35,7 @@ def forecast_orders(lines: DataFrame) -> DataFrame:
     forecast_orders and actual_orders (null for days to come), for every
     country with a clean line.
     """
-    orders = daily_order_count(lines)
+    orders = save(daily_order_count(lines), "daily-orders")
     last = orders.agg(F.max("invoice_date")).first()[0]
     if last is None:
         return orders.sparkSession.createDataFrame(
