@@ -85,7 +85,7 @@ def _repeated_spans(texts: DataFrame, distinct: DataFrame, min_words: int) -> Da
         "stretches",
     )
     candidates = (
-        texts.join(stretches, _is_first())
+        texts.join(stretches.hint("merge"), _is_first())
         .select("text_no", "stretches", _word_ids("text").alias("ids"))
         .select("text_no", "ids", F.explode("stretches").alias("part"))
         .select("text_no", "part.from", F.slice("ids", F.col("part.from") + 1, F.col("part.size")).alias("names"))
@@ -133,6 +133,9 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     name, and the array isn't sorted. Together these runs cover exactly the
     maximal repeated ones. Equal texts are searched once.
 
+    What is known of texts grows with them, so it is joined to them by sorting
+    at every size and never broadcast.
+
     Returns one row per input row: doc_id, text, removed_words. Null texts stay
     null. Rows repeated in full count as one and are treated alike.
     """
@@ -168,7 +171,7 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     removed = F.aggregate(F.zip_with("begins", "ends", lambda b, e: e - b), F.lit(0), lambda total, n: total + n)
     changed = F.col("key").isNotNull() & (F.size("begins") > 0)
     return (
-        texts.join(edits, F.col("text_key") == F.col("key"), "left")
+        texts.join(edits.hint("merge"), F.col("text_key") == F.col("key"), "left")
         .withColumn("pieces", pieces)
         .withColumns({"begins": spanned(F.col("begins"), F.lit(0)), "ends": spanned(F.col("ends"), size)})
         .select(
