@@ -11,7 +11,7 @@ from tillroll.operators.ordering import with_positions
 
 #: A word with the white space after it, and for a text's first word also before it.
 PIECE = rf"(?:^{WHITE_SPACE}+)?{WORD}{WHITE_SPACE}*"
-#: One in so many short runs, picked by name, is looked up first to see where text is unique.
+#: One in so many short runs, picked by its first word, is looked up first to see where text is unique.
 SAMPLED = 8
 #: Bits of a place that hold the word's number; the text's number is above them.
 WORD_BITS = 30
@@ -44,10 +44,17 @@ def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     texts count as one place.
     """
     short = 2 ** (max(min_words // 2, 1).bit_length() - 1)
+    numbered = texts.select("text_key", _word_ids("text").alias("ids"))
+    # The first word says whether a run is picked, so only one in so many is hashed.
+    starts = F.slice("ids", F.lit(1), F.greatest(F.size("ids") - short + 1, F.lit(0)))
+    picks = F.array_compact(F.transform(starts, lambda word, at: F.when(word % SAMPLED == 0, at)))
+    picked = F.transform(
+        picks, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice("ids", at + 1, F.lit(short))).alias("name"))
+    )
     lone = (
-        _name_runs(texts.select("text_key", _word_ids("text").alias("names")), short)
-        .select("text_key", F.size("names").alias("n"), F.posexplode_outer("names").alias("at", "name"))
-        .where(F.col("name") % SAMPLED == 0)
+        numbered.select("text_key", (F.size("ids") - short + 1).alias("n"), F.explode_outer(picked).alias("run"))
+        .where("run IS NOT NULL")
+        .select("text_key", "n", "run.*")
         .groupBy("name")
         .agg(
             *[F.max(c).alias(c) for c in ("text_key", "n", "at")],
