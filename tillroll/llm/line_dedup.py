@@ -18,7 +18,7 @@ WORD_BITS = 30
 
 
 def _word_ids(text: str) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
+    return F.transform(F.array_remove(F.split(text, f"{WHITE_SPACE}+"), ""), lambda word: F.xxhash64(word))
 
 
 def _name_runs(rows: DataFrame, words: int) -> DataFrame:
