@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import date_from_text, exact_sum, parse_datetime
 from tillroll.functions.parsing import to_whole_number
 from tillroll.operators import filters, ordering, warehouse, zones
-from tillroll.plans import jobs
+from tillroll.plans import jobs, lines
 from tillroll.schemas import CURATED_SCHEMA, LANDED_SCHEMA, WEB_EVENT_SCHEMA
 from tillroll.sources import files
 from tillroll.streaming import incremental, landing
@@ -35,6 +35,18 @@ def test_times_dates_and_ids(spark):
     assert _texts(spark, to_whole_number, ids) == [17850, 9007199254740993, 9223372036854775807, None, None, None]
 
 
+def test_numbers_can_be_saved_beside_their_text(spark, scratch_dir):
+    spark.createDataFrame([("3", " 2.50 "), ("1d", None)], "Quantity string, UnitPrice string").write.parquet(
+        f"{scratch_dir}/source_lines.parquet"
+    )
+    numbers = lines.to_number(spark, scratch_dir)
+    numbers.withColumns({}).write.parquet(f"{scratch_dir}/numbers")
+    back = numbers.sparkSession.read.parquet(f"{scratch_dir}/numbers")
+    assert back.columns == ["Quantity", "UnitPrice", "quantity", "unit_price"]
+    assert {tuple(r) for r in back.collect()} == {("3", " 2.50 ", 3.0, 2.5), ("1d", None, None, None)}
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_sums_keep_large_and_small_values(spark):
     total = lambda xs: spark.createDataFrame([(x,) for x in xs], "x double").agg(exact_sum("x")).first()[0]
     assert total([1e30, 5.0]) == 1e30
